@@ -25,7 +25,7 @@ def date_parts(ts) -> dict[str, Column]:
 def day_from_key(c) -> Column:
     """The DATE of an exactly-eight-digit ``yyyyMMdd`` key; NULL for any other form."""
     c = _col(c)
-    return F.when(c.rlike(r"^[0-9]{8}$"), F.try_to_date(c, F.lit("yyyyMMdd")))
+    return F.when(c.rlike(r"^[0-9]{8}$"), F.try_to_date(c, "yyyyMMdd"))
 
 
 def day_key(day) -> Column:
