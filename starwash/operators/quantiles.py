@@ -36,8 +36,9 @@ def exact_quantiles(df: DataFrame, value_cols: Sequence[str], probs: Sequence[fl
     """Linearly interpolated quantiles at position ``(n - 1) * p`` over non-NULL values.
 
     Returns one row per group with columns ``{col}_p{i}`` (``i`` indexes ``probs``).
-    Groups whose values are all NULL get NULL quantiles; with no group columns
-    the result has exactly one row.
+    Groups without any non-NULL value get no row (callers left-join the
+    fences, so such rows see NULL fences); with no group columns the result
+    has exactly one row.
     """
     group_cols = list(group_cols)
     keys = group_cols + ["measure"]
