@@ -43,7 +43,10 @@ def exact_quantiles(df: DataFrame, value_cols: Sequence[str], probs: Sequence[fl
     group_cols = list(group_cols)
     keys = group_cols + ["measure"]
     margin = 3.0 / accuracy
-    long = _long(df, value_cols, group_cols)
+    # the narrow (group, measure, value) rows are read by three passes below;
+    # materialise them once in the shared checkpoint folder instead of
+    # re-running the input plan (often a shuffle) for every pass
+    long = _long(df, value_cols, group_cols).checkpoint()
 
     bracket = []
     for p in probs:

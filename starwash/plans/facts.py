@@ -244,7 +244,7 @@ GROUP BY m.old_id, m.new_id
 
 def _clean_for_summary(facts: DataFrame) -> DataFrame:
     """Latest version per grain, complete rows only, exact global outliers removed."""
-    complete = ops.drop_incomplete(ops.dedup_latest(facts))
+    complete = ops.drop_incomplete(ops.dedup_latest(facts)).checkpoint()
     flagged = ops.iqr_outliers(complete, exact=True, name="_out")
     return flagged.where(F.col("_out") == 0).drop("_out")
 

@@ -55,7 +55,7 @@ def row_count_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact rows per cleaning stage: raw, deduplicated, complete, unflagged."""
     facts = Tables(spark, tables_dir).price_facts.select(
         "id", "source_id", "type_id", "location_id", "time_id", "buy_price", "sell_price", "recorded_at")
-    dedup = ops.dedup_latest(facts)
+    dedup = ops.dedup_latest(facts).checkpoint()
     complete = ops.drop_incomplete(dedup)
     unflagged = ops.iqr_outliers(complete, exact=True, name="_o").where(F.col("_o") == 0)
     return Qy.stage_counts([("raw", facts), ("deduplicated", dedup), ("complete", complete),
