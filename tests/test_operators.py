@@ -112,3 +112,27 @@ def test_tfidf_vectors_are_unit_length(spark):
     assert set(norms) == {1, 2, 4}
     for v in norms.values():
         assert v == pytest.approx(1.0)
+
+
+@pytest.mark.parametrize("seed", [4, 5, 6])
+def test_leader_groups_with_cliques_match_greedy(spark, seed):
+    rng = random.Random(seed)
+    n = 70
+    order = list(range(n))
+    rng.shuffle(order)
+    edges = {(a, b) for a in range(n) for b in range(a + 1, n) if rng.random() < 0.03}
+    edges |= {(i, i + 1) for i in range(10)}
+    # a large clique (a third of the nodes) and a few small ones, given as memberships
+    clique_of = {x: "big" for x in rng.sample(range(n), n // 3)}
+    for c, x in enumerate(rng.sample([x for x in range(n) if x not in clique_of], 12)):
+        clique_of[x] = f"small{c % 4}"
+    nodes = spark.createDataFrame([(x, order.index(x)) for x in range(n)], "node int, ord int")
+    e = spark.createDataFrame(sorted(edges), "u int, v int")
+    cq = spark.createDataFrame(sorted(clique_of.items()), "node int, clique string")
+    got = {r.node: r.leader for r in S.leader_groups(nodes, e, cliques=cq).collect()}
+
+    def linked(x, y):
+        same = x in clique_of and clique_of.get(x) == clique_of.get(y)
+        return same or (min(x, y), max(x, y)) in edges
+
+    assert got == brute.greedy_groups(order, linked)
