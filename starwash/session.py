@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -15,6 +16,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and spark.sparkContext.master.startswith("local") and "cluster" not in spark.sparkContext.master:
+        configured = tempfile.mkdtemp(prefix="starwash-")  # one machine: any folder is shared
     if not configured:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder that every "
