@@ -32,7 +32,7 @@ PERCENT = 75
 BUCKET_CODES = 1 << 20
 LEADER_ROUNDS = 2
 LEADERS = 8
-SMALL = 16
+SMALL = 256
 BLOCK = 1024
 SALTS = 16
 _LOWEST = -(1 << 63)
