@@ -10,11 +10,19 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def naive_time(value) -> Column:
+    """A TIMESTAMP_NTZ literal that reads as ``value`` does, whatever the time zones are.
+
+    A Python datetime given to ``lit`` goes through the zones of the process and the session.
+    """
+    return F.lit(None if value is None else str(value)).cast("timestamp_ntz")
+
+
 def date_parts(ts) -> dict[str, Column]:
     """Midnight, year, month, day and hour of a timestamp, derived from the timestamp."""
     ts = _col(ts)
     return {
-        "day_start": F.date_trunc("DAY", ts),
+        "day_start": F.to_date(ts).cast("timestamp_ntz"),
         "year": F.year(ts),
         "month": F.month(ts),
         "day": F.dayofmonth(ts),

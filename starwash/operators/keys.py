@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from starwash.functions.text import match_key
+from starwash.session import checkpoint_dir
 
 # Dimension sides above this many rows are joined by shuffle instead of broadcast.
 BROADCAST_MAX_ROWS = 2_000_000
@@ -100,18 +101,21 @@ def dense_rank_index(df: DataFrame, order_col: str, name: str, start: int = 1) -
 
     Rows are range-partitioned on the order column, numbered within each
     partition, and offset by the row counts of earlier partitions (one small
-    aggregate of one row per partition).
+    aggregate of one row per partition). The partitioned rows are written down first:
+    planned twice, the two uses could be cut into different partitions.
     """
-    parts = df.repartitionByRange(order_col).withColumn("_pid", F.spark_partition_id())
-    local = parts.withColumn(
-        "_rn", F.row_number().over(Window.partitionBy("_pid").orderBy(order_col)))
-    sizes = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.withColumn(
-        "_off", F.coalesce(F.sum("_n").over(
-            Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    return (local.join(F.broadcast(offsets.select("_pid", "_off")), "_pid")
-                 .withColumn(name, F.col("_off") + F.col("_rn") + F.lit(start - 1))
-                 .drop("_pid", "_rn", "_off"))
+    checkpoint_dir(df.sparkSession)
+    # The id has the partition in its upper bits and the place within it in the lower 33.
+    rows = (df.repartitionByRange(order_col).sortWithinPartitions(order_col)
+              .withColumn("_at", F.monotonically_increasing_id()).checkpoint()
+              .withColumn("_pid", F.shiftright("_at", 33)))
+    sizes = rows.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(
+        Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
+    place = F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))
+    return (rows.join(F.broadcast(offsets), "_pid")
+                .withColumn(name, F.col("_off") + place + F.lit(start))
+                .drop("_pid", "_at", "_off"))
 
 
 def insert_if_absent(dim: DataFrame, candidates: DataFrame, name_col: str, key: str = "id",

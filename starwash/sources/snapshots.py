@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starwash.functions.dates import naive_time
+
 
 def latest_snapshot(snapshots: DataFrame, tag: str) -> DataFrame:
     """Rows of the newest ``run_ts`` among rows with exactly this ``tag``."""
@@ -21,7 +23,7 @@ def write_snapshot(df: DataFrame, root: str, tag: str, run_ts: dt.datetime) -> D
     Earlier snapshots stay untouched (append into new partition folders); the
     snapshot is returned as read back, pruned to its own partition.
     """
-    stamped = df.withColumns({"tag": F.lit(tag), "run_ts": F.lit(run_ts).cast("timestamp_ntz")})
+    stamped = df.withColumns({"tag": F.lit(tag), "run_ts": naive_time(run_ts)})
     stamped.write.mode("append").partitionBy("tag", "run_ts").parquet(root)
     return read_snapshot(df.sparkSession, root, tag, run_ts)
 
@@ -33,7 +35,7 @@ def read_snapshot(spark: SparkSession, root: str, tag: str, run_ts: dt.datetime
     if run_ts is None:
         return latest_snapshot(snaps, tag)
     return snaps.where((F.col("tag") == F.lit(tag)) &
-                       (F.col("run_ts") == F.lit(run_ts).cast("timestamp_ntz")))
+                       (F.col("run_ts") == naive_time(run_ts)))
 
 
 def snapshot_diff(before: DataFrame, after: DataFrame, columns=("purity", "category"),

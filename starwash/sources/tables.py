@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starwash.functions.dates import naive_time
 from starwash.schemas import TABLES
 
 # The cursor used when a job has never finished a run.
@@ -65,7 +66,7 @@ def lookback_scan(facts: DataFrame, cursor, slack: dt.timedelta = dt.timedelta(d
                   ts_col: str = "recorded_at") -> DataFrame:
     """Rows with ``ts >= cursor - slack``; NULL times are excluded. Pushed to the scan."""
     since = cursor - slack
-    return facts.where(F.col(ts_col) >= F.lit(since).cast("timestamp_ntz"))
+    return facts.where(F.col(ts_col) >= naive_time(since))
 
 
 def since_scan(facts: DataFrame, cursor, ts_col: str = "recorded_at") -> DataFrame:
@@ -75,7 +76,7 @@ def since_scan(facts: DataFrame, cursor, ts_col: str = "recorded_at") -> DataFra
     """
     if cursor is None:
         return facts.where(F.col(ts_col).isNotNull())
-    return facts.where(F.col(ts_col) > F.lit(cursor).cast("timestamp_ntz"))
+    return facts.where(F.col(ts_col) > naive_time(cursor))
 
 
 def first_non_empty(spark: SparkSession, candidates, reader=None) -> DataFrame:
