@@ -22,12 +22,13 @@ SHORT = 10
 MIN_TOKENS = 4
 MIN_DOCUMENTS = 3
 _GAP = r"[\x20\x09-\x0D]+"
+# A token with a digit. Matches start where tokens start, so a very long token is read once only.
+_FIELD = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+"
 
 
 def template_keys(line: Column) -> Column:
     """Hashes of the templates that a line belongs to: none, one or two."""
-    tokens = F.filter(F.split(F.regexp_replace(line, r"[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+", "*"), _GAP),
-                      lambda t: t != "")
+    tokens = F.filter(F.split(F.regexp_replace(line, _FIELD, "*"), _GAP), lambda t: t != "")
 
     def keys(t: Column) -> Column:
         n = F.size(t)
