@@ -51,8 +51,7 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, dr
     name counts the lines taken out.
     """
     lines = F.transform(F.split(F.coalesce("text", F.lit("")), "\n"), template_keys)
-    table = stored(docs.select("doc_id", F.xxhash64("text").alias("hash"), lines.alias("lines"))
-                       .where(F.exists("lines", lambda k: F.size(k) > 0)), "templates")
+    table = stored(docs.select("doc_id", F.xxhash64("text").alias("hash"), lines.alias("lines")), "templates")
     recurring = (table.select("doc_id", F.explode(F.array_distinct(F.flatten("lines"))).alias("key"))
                       .groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first"))
                       .where(F.col("n") >= min_documents).select("key", "first"))
