@@ -48,22 +48,39 @@ def sentinel_to_null(c, sentinels=SENTINELS) -> Column:
     return F.when(~match_key(c).isin(list(sentinels)), c)
 
 
+_HANGUL = range(0xAC00, 0xD7A4)
+
+
 @lru_cache(maxsize=None)
-def _fold_table() -> tuple[str, str]:
-    """Characters whose canonical decomposition is one base letter plus marks.
+def _fold_table() -> tuple[str, str, dict[str, str]]:
+    """What NFD followed by deleting combining marks gives, from the Unicode database.
 
-    Generated from the Unicode database: each maps to that base letter, which is
-    what NFD followed by deleting combining marks gives.
+    Two aligned strings for the characters that become one character, and a mapping
+    for those that become several. Hangul syllables follow a rule and are left out.
     """
-    src, dst = [], []
-    for cp in range(0x80, 0x2000):
+    src, dst, longer = [], [], {}
+    for cp in range(0x80, 0x110000):
         ch = chr(cp)
-        base = "".join(
-            c for c in unicodedata.normalize("NFD", ch) if unicodedata.category(c) != "Mn")
+        if cp in _HANGUL or not unicodedata.decomposition(ch):
+            continue
+        base = "".join(c for c in unicodedata.normalize("NFD", ch) if unicodedata.category(c) != "Mn")
         if base != ch and len(base) == 1:
             src.append(ch)
             dst.append(base)
-    return "".join(src), "".join(dst)
+        elif base != ch and base:
+            longer[ch] = base
+    return "".join(src), "".join(dst), longer
+
+
+def _letters_of_syllable(ch: Column) -> Column:
+    """The two or three letters of a Hangul syllable."""
+    n = F.ascii(ch) - _HANGUL.start
+
+    def letter(first: int, count: int, at: Column) -> Column:
+        return F.substring(F.lit("".join(chr(first + i) for i in range(count))), at.cast("int") + 1, F.lit(1))
+
+    tail = F.when(n % 28 == 0, "").otherwise(letter(0x11A7, 28, n % 28))
+    return F.concat(letter(0x1100, 19, F.floor(n / 588)), letter(0x1161, 21, F.floor(n % 588 / 28)), tail)
 
 
 def fold_accents(c) -> Column:
@@ -71,9 +88,14 @@ def fold_accents(c) -> Column:
 
     ``đ`` has no canonical decomposition and stays ``đ``.
     """
-    src, dst = _fold_table()
+    src, dst, longer = _fold_table()
     lowered = F.lower(strip_ws(F.coalesce(_col(c), F.lit(""))))
-    return F.regexp_replace(F.translate(lowered, src, dst), r"\p{Mn}+", "")
+    several = F.create_map(*[F.lit(x) for pair in longer.items() for x in pair])
+    spelt_out = F.array_join(F.transform(
+        F.regexp_extract_all(lowered, F.lit("(?s)."), F.lit(0)),
+        lambda ch: F.when(ch.rlike("[\uac00-\ud7a3]"), _letters_of_syllable(ch)).otherwise(F.coalesce(several[ch], ch))), "")
+    plain = F.when(lowered.rlike(f"[\uac00-\ud7a3{''.join(longer)}]"), spelt_out).otherwise(lowered)
+    return F.regexp_replace(F.translate(plain, src, dst), r"\p{Mn}+", "")
 
 
 def token_sort_key(c) -> Column:

@@ -11,14 +11,6 @@ from pyspark.sql.window import Window
 from starwash.functions.text import match_key
 from starwash.session import checkpoint_dir
 
-# Dimension sides above this many rows are joined by shuffle instead of broadcast.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast hint only behind a row-count check; larger sides shuffle."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
 
 def resolve_mapping(mapping: DataFrame) -> DataFrame:
     """One ``(old_id, new_id)`` per old id: the latest ``mapped_at``, then the largest new id."""
@@ -29,7 +21,7 @@ def resolve_mapping(mapping: DataFrame) -> DataFrame:
 def remap_column(df: DataFrame, col: str, mapping: DataFrame, resolved: bool = False) -> DataFrame:
     """Rewrite ``col`` through ``old_id -> new_id`` one hop; unmapped values and row count kept."""
     m = mapping if resolved else resolve_mapping(mapping)
-    m = broadcast_if_small(m.select(F.col("old_id").alias("_old"), F.col("new_id").alias("_new")))
+    m = m.select(F.col("old_id").alias("_old"), F.col("new_id").alias("_new"))
     joined = df.join(m, F.col(col) == F.col("_old"), "left")
     return joined.select(*[
         F.coalesce(F.col("_new"), F.col(c)).alias(c) if c == col else F.col(c) for c in df.columns
@@ -140,10 +132,10 @@ def insert_if_absent(dim: DataFrame, candidates: DataFrame, name_col: str, key:
 def star_view(facts: DataFrame, sources: DataFrame, types: DataFrame, locations: DataFrame,
               times: DataFrame) -> DataFrame:
     """Facts with their dimension attributes (left joins; unique dimension ids)."""
-    s = broadcast_if_small(sources.select(F.col("id").alias("_sid"), "source_name"))
-    t = broadcast_if_small(types.select(F.col("id").alias("_tid"), "type_name", "purity", "category", "brand"))
-    loc = broadcast_if_small(locations.select(F.col("id").alias("_lid"), "city", "region"))
-    tm = broadcast_if_small(times.select(F.col("id").alias("_mid"), "date_time"))
+    s = sources.select(F.col("id").alias("_sid"), "source_name")
+    t = types.select(F.col("id").alias("_tid"), "type_name", "purity", "category", "brand")
+    loc = locations.select(F.col("id").alias("_lid"), "city", "region")
+    tm = times.select(F.col("id").alias("_mid"), "date_time")
     return (facts.join(s, F.col("source_id") == F.col("_sid"), "left")
                  .join(t, F.col("type_id") == F.col("_tid"), "left")
                  .join(loc, F.col("location_id") == F.col("_lid"), "left")

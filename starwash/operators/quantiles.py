@@ -3,10 +3,10 @@
 Exact quantiles are found without sorting a whole column in one task: an
 approximate sketch (``percentile_approx``, partially aggregated on every
 executor) brackets each target rank in a narrow value band, one more aggregate
-counts the rows below and inside the band, and only the band rows, a few per
-ten thousand, are ranked with a window. If a band misses its target rank (which
+counts the rows below and inside the band, and only the distinct values of the
+band are ranked, by running sums of their counts; ties cost nothing. If a band misses its target rank (which
 the sketch's error bound rules out for large groups) that group falls back to
-ranking all of its values, so the answer is always exact.
+ranking all of its distinct values, so the answer is always exact.
 """
 
 from __future__ import annotations
@@ -64,7 +64,10 @@ def exact_quantiles(df: DataFrame, value_cols: Sequence[str], probs: Sequence[fl
         )
     ])
 
-    counted = long.join(bounds, keys).groupBy(*keys).agg(*[
+    # Without groups there is one row of bounds per measure: broadcast, so that the
+    # values are not shuffled on a key with as few values as there are measures.
+    small = (lambda df: df) if group_cols else F.broadcast
+    counted = long.join(small(bounds), keys).groupBy(*keys).agg(*[
         item for i in range(len(probs)) for item in (
             F.count_if(F.col("v") < F.col(f"lo{i}")).alias(f"below{i}"),
             F.count_if((F.col("v") >= F.col(f"lo{i}")) & (F.col("v") <= F.col(f"hi{i}"))).alias(f"band{i}"),
@@ -88,14 +91,18 @@ def exact_quantiles(df: DataFrame, value_cols: Sequence[str], probs: Sequence[fl
         ) for i in range(len(probs))
     ])
     plan_t = plan.select(*keys, F.explode(targets).alias("t")).select(*keys, "t.*")
-    ranked = (long.join(plan_t, keys)
+    ranked = (long.join(small(plan_t), keys)
               .where(~F.col("ok") | ((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi"))))
-              .withColumn("rank", F.col("offset") - 1 + F.row_number().over(
-                  Window.partitionBy(*keys, "i").orderBy("v")))
-              .where((F.col("rank") == F.col("k")) | (F.col("rank") == F.col("k") + 1)))
+              .groupBy(*keys, "i", "offset", "k", "v").agg(F.count(F.lit(1)).alias("copies"))
+              .withColumn("end", F.col("offset") + F.sum("copies").over(
+                  Window.partitionBy(*keys, "i").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+
+    def holds(rank):
+        return (F.col("end") - F.col("copies") <= rank) & (rank < F.col("end"))
+
     picked = ranked.groupBy(*keys, "i").agg(
-        F.max(F.when(F.col("rank") == F.col("k"), F.col("v"))).alias("v_k"),
-        F.max(F.when(F.col("rank") == F.col("k") + 1, F.col("v"))).alias("v_k1"),
+        F.max(F.when(holds(F.col("k")), F.col("v"))).alias("v_k"),
+        F.max(F.when(holds(F.col("k") + 1), F.col("v"))).alias("v_k1"),
     )
     fracs = plan.select(*keys, *[F.col(f"f{i}") for i in range(len(probs))])
     per_target = picked.join(fracs, keys).withColumn(

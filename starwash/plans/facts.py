@@ -8,7 +8,7 @@ from pyspark.sql.window import Window
 
 from starwash.functions.text import normalize_unit as unit_expr
 from starwash.operators import facts as ops
-from starwash.operators.keys import broadcast_if_small, remap_impact as impact, remap_keys as remap
+from starwash.operators.keys import remap_impact as impact, remap_keys as remap
 from starwash.plans.common import Tables, cursor_of
 from starwash.schemas import FACT_COLUMNS
 from starwash.sources import tables as scans
@@ -291,8 +291,8 @@ def latest_price_board(spark: SparkSession, tables_dir: str) -> DataFrame:
              .where(ops.complete_condition()))
     best = ops.dedup_latest(valid.select("id", "type_id", "location_id", "buy_price", "sell_price",
                                          "recorded_at"), keys=["type_id", "location_id"])
-    types = broadcast_if_small(t.gold_types.select(F.col("id").alias("_tid"), "type_name"))
-    locs = broadcast_if_small(t.locations.select(F.col("id").alias("_lid"), "city"))
+    types = t.gold_types.select(F.col("id").alias("_tid"), "type_name")
+    locs = t.locations.select(F.col("id").alias("_lid"), "city")
     return (best.join(types, F.col("type_id") == F.col("_tid"), "left")
                 .join(locs, F.col("location_id") == F.col("_lid"), "left")
                 .select("type_id", "location_id", "type_name", "city", "id", "buy_price",

@@ -57,3 +57,11 @@ def test_parse_updated_at_forms(spark):
     got = [r.t for r in df.select(FD.parse_updated_at("u").alias("t")).collect()]
     want = dt.datetime(2024, 3, 5, 8, 30)
     assert got == [want, want, want, None, None]
+
+
+def test_fold_accents_covers_all_of_unicode(spark):
+    texts = ["が", "한국 가", "Đà Nẵng", "\u09cb", "\ufb1d", "\U0001d15e", "é🙂"]
+    texts += ["x" + chr(cp) + "x" for cp in range(0x80, 0x30000, 7) if unicodedata.decomposition(chr(cp)) or 0xAC00 <= cp < 0xD7A4]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    for r in df.select("t", X.fold_accents("t").alias("f")).collect():
+        assert r["f"] == _fold(r["t"]), r["t"]
