@@ -49,15 +49,21 @@ def pk_duplicates(df: DataFrame, table: str, key: str = "id") -> DataFrame:
                       F.lit(key).alias("column_name"), F.col(key).alias("row_id")))
 
 
-def not_null_violations(df: DataFrame, table: str, columns: Sequence[str], key: str = "id") -> DataFrame:
-    arr = F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in columns])
-    return (df.select(F.col(key).alias("row_id"), F.explode(F.filter(arr, lambda x: x.isNotNull())).alias("column_name"))
-              .select(F.lit(table).alias("table_name"), F.lit("not_null").alias("rule"), "column_name", "row_id"))
-
-
-def fk_violations(df: DataFrame, table: str, column: str, parent: DataFrame, parent_key: str = "id",
-                  key: str = "id") -> DataFrame:
-    keys = parent.select(F.col(parent_key).alias(column)).distinct()
-    return (df.where(F.col(column).isNotNull()).join(keys, column, "left_anti")
-              .select(F.lit(table).alias("table_name"), F.lit("fk_missing").alias("rule"),
-                      F.lit(column).alias("column_name"), F.col(key).alias("row_id")))
+def row_violations(df: DataFrame, table: str, required: Sequence[str],
+                   parents: dict[str, DataFrame] | None = None, key: str = "id") -> DataFrame:
+    """NULLs in ``required`` columns and values that name no parent row, in one pass over ``df``.
+
+    ``parents`` maps a column to the table whose ``id`` it refers to.
+    """
+    def broken(when, rule: str, column: str):
+        return F.when(when, F.struct(F.lit(rule).alias("rule"), F.lit(column).alias("column_name")))
+
+    parents = parents or {}
+    found = [broken(F.col(c).isNull(), "not_null", c) for c in required]
+    checked = df.select(F.col(key).alias("row_id"), *dict.fromkeys([*required, *parents]))
+    for c, parent in parents.items():
+        known = parent.select(F.col("id").alias(f"_{c}")).distinct()
+        checked = checked.join(known, F.col(c) == F.col(f"_{c}"), "left")
+        found.append(broken(F.col(c).isNotNull() & F.col(f"_{c}").isNull(), "fk_missing", c))
+    return (checked.select("row_id", F.explode(F.array_compact(F.array(*found))).alias("v"))
+                   .select(F.lit(table).alias("table_name"), "v.rule", "v.column_name", "row_id"))

@@ -12,7 +12,9 @@ from starwash.operators import dimensions as dims
 from starwash.operators.keys import canonical_ids, keyed_patch as patch_rows, upsert_rows
 from starwash.plans.common import Tables
 from starwash.schemas import GOLD_TYPES, TYPE_COLUMNS
+from starwash.session import new_run_dir
 from starwash.sources.snapshots import latest_snapshot
+from starwash.sources.store import TableStore
 
 
 def fold_accents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,11 +111,16 @@ def ensure_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 ENSURE_COLUMNS_SQL = "SELECT *, CAST(0 AS INTEGER) AS is_deleted FROM gold_types"
 
 
-def conform_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The latest final snapshot brought to the type table's column order and types."""
+def conform_schema(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The latest final snapshot brought to the type table's column order and types.
+
+    Writes the names of missing and extra columns to ``schema_report`` in ``work_dir``.
+    """
     t = Tables(spark, tables_dir)
     out, missing, extra = dims.conform_schema(latest_snapshot(t.type_snapshots, "final"), GOLD_TYPES)
-    spark.sparkContext.setJobDescription(f"conform_schema missing={missing} extra={extra}")
+    report = [(c, "missing") for c in missing] + [(c, "extra") for c in extra]
+    TableStore(spark, work_dir or new_run_dir(spark, "conform_schema")).publish(
+        "schema_report", spark.createDataFrame(report, "column_name string, problem string"), allow_empty=True)
     return out
 
 

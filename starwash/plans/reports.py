@@ -88,18 +88,15 @@ def constraint_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     f, g, loc, src, tm = t.price_facts, t.gold_types, t.locations, t.price_sources, t.time_dim
     parts = [
-        Qy.not_null_violations(f, "price_facts", ["source_id", "type_id", "location_id", "time_id", "is_deleted"]),
-        Qy.not_null_violations(g, "gold_types", ["type_name"]),
-        Qy.not_null_violations(loc, "locations", ["city"]),
-        Qy.not_null_violations(src, "price_sources", ["source_name"]),
-        Qy.not_null_violations(tm, "time_dim", ["date_time"]),
+        Qy.row_violations(f, "price_facts", ["source_id", "type_id", "location_id", "time_id", "is_deleted"],
+                          {"source_id": src, "type_id": g, "location_id": loc, "time_id": tm}),
+        Qy.row_violations(g, "gold_types", ["type_name"]),
+        Qy.row_violations(loc, "locations", ["city"]),
+        Qy.row_violations(src, "price_sources", ["source_name"]),
+        Qy.row_violations(tm, "time_dim", ["date_time"]),
         Qy.pk_duplicates(f, "price_facts"), Qy.pk_duplicates(g, "gold_types"),
         Qy.pk_duplicates(loc, "locations"), Qy.pk_duplicates(src, "price_sources"),
         Qy.pk_duplicates(tm, "time_dim"),
-        Qy.fk_violations(f, "price_facts", "source_id", src),
-        Qy.fk_violations(f, "price_facts", "type_id", g),
-        Qy.fk_violations(f, "price_facts", "location_id", loc),
-        Qy.fk_violations(f, "price_facts", "time_id", tm),
     ]
     out = parts[0]
     for p in parts[1:]:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starwash.functions.text import token_set_tokens
 from starwash.operators import resolution as R
 from starwash.operators import similarity as S
+from starwash.operators.dimensions import is_missing, type_fill_rules
 from starwash.operators.keys import remap_column
 from starwash.plans.common import Tables
 from starwash.session import new_run_dir
@@ -78,9 +79,16 @@ def canonicalize_locations(spark: SparkSession, tables_dir: str, work_dir: str |
     return groups
 
 
-def enrich_types(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Types with missing purity and category filled from similar type names."""
+def enrich_types(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Types with missing purity and category filled from similar type names.
+
+    Writes how many values of each column were filled to ``fill_report`` in ``work_dir``.
+    """
     types = Tables(spark, tables_dir).gold_types
+    # Every missing value gets one, so those that are missing before are those filled.
+    filled = types.agg(*[F.count_if(is_missing(c, words)).alias(c) for c, (words, _) in type_fill_rules().items()])
+    store = TableStore(spark, work_dir or new_run_dir(spark, "enrich_types"))
+    store.publish("fill_report", filled.unpivot([], filled.columns, "column_name", "n_filled"))
     return R.enrich_types(types)
 
 

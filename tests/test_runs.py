@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starwash.operators.keys import dense_rank_index
-from starwash.plans import facts, feed, pipelines
+from starwash.plans import dimensions, facts, feed, pipelines
 from starwash.sources.store import TableStore
 
 
@@ -37,6 +37,12 @@ def test_second_daily_run_goes_on_from_the_first(spark, sf_small, tmp_path):
     assert pipelines.daily_fact_clean(spark, sf_small, str(tmp_path)).count() == first
 
 
+def test_conformed_table_reports_other_columns(spark, sf_small, tmp_path):
+    dimensions.conform_schema(spark, sf_small, str(tmp_path))
+    report = TableStore(spark, str(tmp_path)).read("schema_report").collect()
+    assert sorted(map(tuple, report)) == [("run_ts", "extra"), ("tag", "extra")]
+
+
 def test_crawl_with_nothing_new_keeps_its_cursor(spark, sf_small, tmp_path):
     def cursor():
         return TableStore(spark, str(tmp_path)).read("job_cursors").where("job_name = 'feed_crawl'").first()["last_run"]

@@ -1,12 +1,14 @@
 """Similarity jobs checked against all-pairs brute force on the small and odd tables."""
 
 import os
+from collections import Counter, defaultdict
 
 import pandas as pd
 import pytest
 
 import brute
 from starwash.plans import similarity as sim
+from starwash.sources.store import TableStore
 
 FOLDERS = ["sf0.001", "odd"]
 COSINE = 0.75
@@ -91,3 +93,29 @@ def test_leader_groups(spark, folder):
     want = {i: (i if i in blank else first[lead[names[i]]]) for i in names}
     got = {r.id: r.leader_id for r in sim.leader_groups(spark, _tables(folder)).collect()}
     assert got == want
+
+
+def test_enrich_types(spark, tmp_path):
+    tables = _tables("sf0.001")
+    rows = spark.read.parquet(f"{tables}/gold_types.parquet").collect()
+    leader = {r.id: r.leader_id for r in sim.leader_groups(spark, tables).collect()}
+    unknown = {"purity": ["", "unknown", "nan", "none"], "category": ["", "unknown", "nan", "none", "other"]}
+    default = {"purity": "99.99%", "category": "Gold bar"}
+    known, filled = defaultdict(Counter), Counter()
+    for r in rows:
+        for c in unknown:
+            if r[c] is None or r[c].strip().lower() in unknown[c]:
+                filled[c] += 1
+            else:
+                known[c, leader[r.id]][r[c]] += 1
+
+    def value(r, c):
+        if r[c] is not None and r[c].strip().lower() not in unknown[c]:
+            return r[c]
+        counts = known[c, leader[r.id]]
+        return min(counts, key=lambda v: (-counts[v], v)) if counts else default[c]
+
+    want = Counter((r.id, r.type_name, value(r, "purity"), value(r, "category"), r.brand) for r in rows)
+    assert Counter(map(tuple, sim.enrich_types(spark, tables, str(tmp_path)).collect())) == want
+    report = TableStore(spark, str(tmp_path)).read("fill_report").collect()
+    assert {r["column_name"]: r["n_filled"] for r in report} == {c: filled[c] for c in unknown}
