@@ -20,7 +20,7 @@ from starwash.llm.storage import stored
 LEADING = 2
 SHORT = 10
 MIN_TOKENS = 4
-MIN_DOCUMENTS = 3
+MIN_DOCUMENTS = 2
 _GAP = r"[\x20\x09-\x0D]+"
 # A token with a digit. Matches start where tokens start, so a very long token is read once only.
 _FIELD = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+"
