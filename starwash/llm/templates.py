@@ -4,7 +4,8 @@ Every line goes down a log-template tree of fixed depth: first by its number of
 by its leading tokens, where a token with a digit counts as a variable field. Below that,
 two lines share a template if the first or the second half of their other tokens agrees, so
 fields that vary ("Posted by ... on ...") do not hide a recurring line. Short lines must
-agree in every fixed token.
+agree in every fixed token. The shortest must agree in full and recur in more documents, as
+chance alone repeats them.
 
 The first document (smallest ``doc_id``) that holds a template keeps its lines, so no content
 leaves the corpus altogether. Everything runs as Spark expressions on hashes of 8 bytes.
@@ -21,13 +22,17 @@ LEADING = 2
 SHORT = 10
 MIN_TOKENS = 4
 MIN_DOCUMENTS = 2
+SHORT_DOCUMENTS = 3
 _GAP = r"[\x20\x09-\x0D]+"
 # A token with a digit. Matches start where tokens start, so a very long token is read once only.
 _FIELD = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+"
 
 
 def template_keys(line: Column) -> Column:
-    """Hashes of the templates that a line belongs to: none, one or two."""
+    """Hashes of the templates that a line belongs to: none if it is blank, one or two.
+
+    Those of lines with fewer than ``MIN_TOKENS`` tokens are odd, all others even.
+    """
     tokens = F.filter(F.split(F.regexp_replace(line, _FIELD, "*"), _GAP), lambda t: t != "")
 
     def keys(t: Column) -> Column:
@@ -35,8 +40,12 @@ def template_keys(line: Column) -> Column:
         lead, half = F.slice(t, 1, LEADING), F.floor((n - LEADING) / 2).cast("int")
         front = F.xxhash64(F.lit(1), n, lead, F.slice(t, F.lit(LEADING + 1), F.greatest(half, F.lit(0))))
         back = F.xxhash64(F.lit(2), n, lead, F.slice(t, F.greatest(half, F.lit(0)) + LEADING + 1, n))
-        return (F.when(n < MIN_TOKENS, F.array().cast("array<bigint>"))
-                 .when(n < SHORT, F.array(F.xxhash64(F.lit(0), t))).otherwise(F.array(front, back)))
+        exact = F.xxhash64(F.lit(3), F.filter(F.split(line, _GAP), lambda w: w != ""))
+        even = F.lit(-2).cast("long")
+        return (F.when(n == 0, F.array().cast("array<bigint>"))
+                 .when(n < MIN_TOKENS, F.array(exact.bitwiseOR(F.lit(1))))
+                 .when(n < SHORT, F.array(F.xxhash64(F.lit(0), t).bitwiseAND(even)))
+                 .otherwise(F.array(front.bitwiseAND(even), back.bitwiseAND(even))))
 
     return F.transform(F.array(tokens), keys)[0]
 
@@ -45,16 +54,17 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, dr
     """``docs`` with recurring lines taken out of ``text``; every row stays.
 
     A line goes if one of its templates occurs in at least ``min_documents`` rows and this row
-    does not have the smallest ``doc_id`` among them. ``n_chars``, if there is such a column,
-    is set anew. NULL and empty texts stay as they are, and so do lines with fewer than
-    ``MIN_TOKENS`` tokens. Repeated rows are treated alike. With ``dropped``, a column of that
-    name counts the lines taken out.
+    does not have the smallest ``doc_id`` among them. Lines with fewer than ``MIN_TOKENS``
+    tokens need at least ``SHORT_DOCUMENTS`` rows. ``n_chars``, if there is such a column, is
+    set anew. NULL and empty texts and blank lines stay as they are. Repeated rows are treated
+    alike. With ``dropped``, a column of that name counts the lines taken out.
     """
     lines = F.transform(F.split(F.coalesce("text", F.lit("")), "\n"), template_keys)
     table = stored(docs.select("doc_id", F.xxhash64("text").alias("hash"), lines.alias("lines")), "templates")
     recurring = (table.select("doc_id", F.explode(F.array_distinct(F.flatten("lines"))).alias("key"))
                       .groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first"))
-                      .where(F.col("n") >= min_documents).select("key", "first"))
+                      .where(F.col("n") >= F.when(F.col("key") % 2 == 0, min_documents).otherwise(max(min_documents, SHORT_DOCUMENTS)))
+                      .select("key", "first"))
     found = (table.select("doc_id", "hash", F.posexplode("lines").alias("line", "keys"))
                   .select("doc_id", "hash", "line", F.explode("keys").alias("key"))
                   .join(recurring, "key").where(~F.col("doc_id").eqNullSafe(F.col("first")))
