@@ -8,6 +8,9 @@ patterns is bounded by the rules (three to their number), never by the documents
 
 from __future__ import annotations
 
+import unicodedata
+from functools import cache
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,9 +27,33 @@ _LETTER = _UPPER | np.isin(np.arange(256), np.arange(97, 123))
 _CHAR = (np.arange(256) & 0xC0) != 0x80
 
 
+@cache
+def _letter_table() -> tuple[np.ndarray, np.ndarray]:
+    """For every code point: whether it belongs to a written word (letter or mark), and whether it is a capital."""
+    kinds = np.array([unicodedata.category(chr(c)) for c in range(0x110000)])
+    return np.isin(kinds, ["Lu", "Ll", "Lt", "Lm", "Lo", "Mn", "Mc"]), np.isin(kinds, ["Lu", "Lt"])
+
+
+def letters_and_capitals(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Marks the first byte of each letter, and of each capital, in UTF-8 ``data`` of any script."""
+    letter, upper = _LETTER[data], _UPPER[data]
+    at = np.flatnonzero(data >= 0xC0)
+    if len(at):
+        lead = data[at].astype(np.int64)
+        size = 2 + (lead >= 0xE0) + (lead >= 0xF0)
+        code = lead & (0x7F >> size)
+        for k in (1, 2, 3):
+            more = size > k
+            code[more] = code[more] << 6 | data[at[more] + k] & 0x3F
+        letters, capitals = _letter_table()
+        letter[at], upper[at] = letters[code], capitals[code]
+    return letter, upper
+
+
 def measure(texts) -> dict[str, np.ndarray]:
     """The ``MEASURES`` of each text of a :class:`~starwash.llm.words.Texts`."""
     data, inside = texts.data, ~SPACE[texts.data]
+    letter, upper = letters_and_capitals(data)
     starts, ends = texts.runs(inside)
     owner = texts.owners(starts)
     counts = np.bincount(owner, minlength=len(texts))
@@ -49,7 +76,7 @@ def measure(texts) -> dict[str, np.ndarray]:
     return {
         "n_words": counts, "word_chars": texts.sums(inside & _CHAR[data]), "n_symbols": texts.sums(_SYMBOL[data]),
         "n_dup_lines": lines - np.bincount(of[first], minlength=len(texts)), "n_repeat_words": repeated,
-        "n_lines": lines, "n_upper": texts.sums(_UPPER[data]), "n_letters": texts.sums(_LETTER[data]),
+        "n_lines": lines, "n_upper": texts.sums(upper), "n_letters": texts.sums(letter),
     }
 
 
