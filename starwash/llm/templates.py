@@ -4,8 +4,13 @@ Every line goes down a log-template tree of fixed depth: first by its number of
 by its leading tokens, where a token with a digit counts as a variable field. Below that,
 two lines share a template if the first or the second half of their other tokens agrees, so
 fields that vary ("Posted by ... on ...") do not hide a recurring line. Short lines must
-agree in every fixed token. The shortest must agree in full and recur in more documents, as
-chance alone repeats them.
+agree in every token. The shortest must recur in more documents, as chance alone repeats them.
+
+Fields without a digit are found from the lines themselves. Lines with as many tokens and the
+same two at the start, in the middle or at the end meet in a node. The tokens that most of
+them have at a position are the node's template, and a line belongs to it if it agrees in
+enough positions; the other positions are fields. Lines that do not agree with most may still
+share a second template, of tokens that are frequent at their positions.
 
 The first document (smallest ``doc_id``) that holds a template keeps its lines, so no content
 leaves the corpus altogether. Everything runs as Spark expressions on hashes of 8 bytes.
@@ -23,15 +28,18 @@ SHORT = 10
 MIN_TOKENS = 4
 MIN_DOCUMENTS = 2
 SHORT_DOCUMENTS = 3
+ALIKE = 0.6
+FREQUENT = 0.2
 _GAP = r"[\x20\x09-\x0D]+"
 # A token with a digit. Matches start where tokens start, so a very long token is read once only.
 _FIELD = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+"
 
 
-def template_keys(line: Column) -> Column:
-    """Hashes of the templates that a line belongs to: none if it is blank, one or two.
+def line_templates(line: Column) -> Column:
+    """``keys``, hashes of the templates that a line belongs to, and ``tokens``, a hash of two bytes for each token.
 
-    Those of lines with fewer than ``MIN_TOKENS`` tokens are odd, all others even.
+    A blank line has no keys. Those of lines with fewer than ``MIN_TOKENS`` tokens are odd, all
+    others even.
     """
     tokens = F.filter(F.split(F.regexp_replace(line, _FIELD, "*"), _GAP), lambda t: t != "")
 
@@ -42,34 +50,69 @@ def template_keys(line: Column) -> Column:
         back = F.xxhash64(F.lit(2), n, lead, F.slice(t, F.greatest(half, F.lit(0)) + LEADING + 1, n))
         exact = F.xxhash64(F.lit(3), F.filter(F.split(line, _GAP), lambda w: w != ""))
         even = F.lit(-2).cast("long")
-        return (F.when(n == 0, F.array().cast("array<bigint>"))
-                 .when(n < MIN_TOKENS, F.array(exact.bitwiseOR(F.lit(1))))
-                 .when(n < SHORT, F.array(F.xxhash64(F.lit(0), t).bitwiseAND(even)))
-                 .otherwise(F.array(front.bitwiseAND(even), back.bitwiseAND(even))))
+        even = F.lit(-2).cast("long")
+        found = (F.when(n == 0, F.array().cast("array<bigint>"))
+                  .when(n < MIN_TOKENS, F.array(exact.bitwiseOR(F.lit(1))))
+                  .when(n < SHORT, F.array(F.xxhash64(F.lit(0), t).bitwiseAND(even)))
+                  .otherwise(F.array(front.bitwiseAND(even), back.bitwiseAND(even))))
+        return F.struct(found.alias("keys"), F.transform(t, lambda w: F.shiftright(F.hash(w), 16).cast("short")).alias("tokens"))
 
     return F.transform(F.array(tokens), keys)[0]
 
 
+def templates_with_fields(lines: DataFrame) -> DataFrame:
+    """Templates whose fields vary from line to line: ``doc_id``, ``hash``, ``line`` and ``key``.
+
+    ``lines`` has ``tokens`` and the ids of each line. Keys of lines with fewer than ``SHORT``
+    tokens are odd, all others even.
+    """
+    n = F.size("tokens")
+    pairs = [F.lit(1), F.floor(n / 2).cast("int"), n - 1]
+    nodes = F.array(*[F.xxhash64(F.lit(i), n, F.slice("tokens", at, F.lit(2))) for i, at in enumerate(pairs)])
+    placed = lines.where(n >= MIN_TOKENS).withColumn("node", F.explode(nodes))
+    text = F.xxhash64("tokens")
+    shared = (placed.groupBy("node").agg(F.count(F.lit(1)).alias("lines"), F.min("doc_id").alias("a"), F.max("doc_id").alias("b"),
+                                         F.min(text).alias("c"), F.max(text).alias("d"))
+                    .where((F.col("a") != F.col("b")) & (F.col("c") != F.col("d"))).select("node", "lines"))
+    placed = stored(placed.join(shared, "node"), "template-nodes")
+    common = (placed.select("node", "lines", F.posexplode("tokens").alias("at", "token"))
+                    .groupBy("node", "lines", "at", "token").agg(F.count(F.lit(1)).alias("n"))
+                    .where((F.col("n") > 1) & (F.col("n") >= FREQUENT * F.col("lines")))
+                    .groupBy("node").agg(F.array_sort(F.collect_list(
+                        F.struct("at", "token", (2 * F.col("n") > F.col("lines")).alias("most")))).alias("common")))
+
+    agreed = F.filter("common", lambda c: F.get("tokens", c["at"]) == c["token"])
+    most = F.size(F.filter("agreed", lambda c: c["most"]))
+    key = (F.when(most >= ALIKE * n, F.xxhash64("node"))
+            .when(F.size("agreed") >= ALIKE * n, F.xxhash64("node", F.transform("agreed", lambda c: F.struct(c["at"], c["token"])))))
+    key = key.bitwiseAND(F.lit(-2).cast("long")).bitwiseOR(F.when(n < SHORT, 1).otherwise(0).cast("long"))
+    return (placed.join(common, "node").withColumn("agreed", agreed)
+                  .select("doc_id", "hash", "line", key.alias("key")).where(F.col("key").isNotNull()))
+
+
 def drop_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, dropped: str | None = None) -> DataFrame:
     """``docs`` with recurring lines taken out of ``text``; every row stays.
 
     A line goes if one of its templates occurs in at least ``min_documents`` rows and this row
     does not have the smallest ``doc_id`` among them. Lines with fewer than ``MIN_TOKENS``
-    tokens need at least ``SHORT_DOCUMENTS`` rows. ``n_chars``, if there is such a column, is
+    tokens, and those with fewer than ``SHORT`` that differ in fields, need at least
+    ``SHORT_DOCUMENTS`` rows. ``n_chars``, if there is such a column, is
     set anew. NULL and empty texts and blank lines stay as they are. Repeated rows are treated
     alike. With ``dropped``, a column of that name counts the lines taken out.
     """
-    lines = F.transform(F.split(F.coalesce("text", F.lit("")), "\n"), template_keys)
+    lines = F.transform(F.split(F.coalesce("text", F.lit("")), "\n"), line_templates)
     table = stored(docs.select("doc_id", F.xxhash64("text").alias("hash"), lines.alias("lines")), "templates")
-    recurring = (table.select("doc_id", F.explode(F.array_distinct(F.flatten("lines"))).alias("key"))
-                      .groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first"))
-                      .where(F.col("n") >= F.when(F.col("key") % 2 == 0, min_documents).otherwise(max(min_documents, SHORT_DOCUMENTS)))
-                      .select("key", "first"))
-    found = (table.select("doc_id", "hash", F.posexplode("lines").alias("line", "keys"))
-                  .select("doc_id", "hash", "line", F.explode("keys").alias("key"))
-                  .join(recurring, "key").where(~F.col("doc_id").eqNullSafe(F.col("first")))
-                  .groupBy(F.col("doc_id").alias("_id"), F.col("hash").alias("_hash"))
-                  .agg(F.collect_set("line").alias("_lines")))
+    each = table.select("doc_id", "hash", F.posexplode("lines").alias("line", "of"))
+    fields = stored(templates_with_fields(each.select("doc_id", "hash", "line", "of.tokens")), "template-fields")
+    held = (table.select("doc_id", F.explode(F.array_distinct(F.flatten("lines.keys"))).alias("key"))
+                 .unionByName(fields.select("doc_id", "hash", "key").distinct().drop("hash")))
+    least = F.when(F.col("key") % 2 == 0, min_documents).otherwise(max(min_documents, SHORT_DOCUMENTS))
+    recurring = (held.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first"))
+                     .where(F.col("n") >= least).select("key", "first"))
+    found = (each.select("doc_id", "hash", "line", F.explode("of.keys").alias("key")).unionByName(fields)
+                 .join(recurring, "key").where(~F.col("doc_id").eqNullSafe(F.col("first")))
+                 .groupBy(F.col("doc_id").alias("_id"), F.col("hash").alias("_hash"))
+                 .agg(F.collect_set("line").alias("_lines")))
     joined = docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left")
     left = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_lines", i)), "\n")
     text = F.when(F.col("_lines").isNull(), F.col("text")).otherwise(left)
