@@ -10,7 +10,7 @@ host. All tables of counts come from the pages by grouped aggregation, in two pa
    becomes the prior. A host with few pages leans on its domain, that on its suffix, that on
    all pages.
 
-The text model has a fixed number of word buckets. It holds a weight only
+The text model has a fixed number of buckets for words and characters. It holds a weight only
 where a language has a bucket, so that any number of languages can be declared.
 """
 
@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwash.llm.storage import stored
-from starwash.llm.words import LOWER_CODES, SPACE, pieces
+from starwash.llm.words import LOWER_CODES, SPACE, Texts, pieces
 
 BUCKETS = 1 << 14
 DECLARED_RIGHT = 0.9
@@ -45,13 +45,26 @@ def page_parts(html: Column, url: Column) -> dict[str, Column]:
             "suffix": F.element_at(labels, -1)}
 
 
+def _characters(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of each character outside ASCII, and of each two that stand side by side.
+
+    They tell languages apart that are written without spaces.
+    """
+    starts = np.flatnonzero(texts.data >= 0xC0)
+    lead = texts.data[starts]
+    ends = starts + 2 + (lead >= 0xE0) + (lead >= 0xF0)
+    of = texts.owners(starts)
+    pair = np.flatnonzero((ends[:-1] == starts[1:]) & (of[:-1] == of[1:]))
+    return np.concatenate((starts, starts[pair])), np.concatenate((ends, ends[pair + 1]))
+
+
 def _word_buckets(column: pa.Array):
-    """For groups of pages: the bucket of each visible word, and the page it is on."""
+    """For groups of pages: the bucket of each visible word and character, and the page it is on."""
     for html in pieces(column):
         raw = html.data.tobytes()
         visible = [_HIDDEN.sub(b" ", raw[a:b]).decode("utf-8", "ignore") for a, b in zip(html.bounds[:-1].tolist(), html.bounds[1:].tolist())]
         for texts in pieces(pa.array(visible, pa.large_string()), 1 << 62):
-            starts, ends = texts.runs(~SPACE[texts.data])
+            starts, ends = map(np.concatenate, zip(texts.runs(~SPACE[texts.data]), _characters(texts)))
             yield html.first, len(html), (texts.hashes(starts, ends, LOWER_CODES) % BUCKETS).astype(np.int64), texts.owners(starts)
 
 
