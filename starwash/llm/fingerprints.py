@@ -116,9 +116,12 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
 
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fingerprints of every document and its edited text, and how alike they are."""
+    """Fingerprints of every document and its edited text, how alike they are, and estimated counts of shingles."""
     done = compare_with_next(spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text"))
     return done.select("doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
                        as_text(F.col("sketch")).alias("fingerprint"), as_text(F.col("edited_sketch")).alias("edited_fingerprint"),
                        resemblance(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),
-                       resemblance(F.col("sketch"), F.col("next_sketch")).alias("near_next"))
+                       resemblance(F.col("sketch"), F.col("next_sketch")).alias("near_next"),
+                       containment(F.col("sketch"), F.col("edited_sketch")).alias("in_edited"),
+                       containment(F.col("sketch"), F.col("next_sketch")).alias("in_next"),
+                       shingle_count(F.col("sketch")).alias("n_shingles"))
