@@ -1,19 +1,18 @@
-"""Dropping lines whose template recurs across documents.
-
-Every line goes down a log-template tree of fixed depth: first by its number of tokens, then
-by its leading tokens, where a token with a digit counts as a variable field. Below that,
-two lines share a template if the first or the second half of their other tokens agrees, so
-fields that vary ("Posted by ... on ...") do not hide a recurring line. Short lines must
-agree in every token. The shortest must recur in more documents, as chance alone repeats them.
-
-Fields without a digit are found from the lines themselves. Lines with as many tokens and the
-same two at the start, in the middle or at the end meet in a node. The tokens that most of
-them have at a position are the node's template, and a line belongs to it if it agrees in
-enough positions; the other positions are fields. Lines that do not agree with most may still
-share a second template, of tokens that are frequent at their positions.
-
-The first document (smallest ``doc_id``) that holds a template keeps its lines, so no content
-leaves the corpus altogether. Everything runs as Spark expressions on hashes of 8 bytes.
+"""Dropping lines that recur across documents, word for word or with variable fields.
+
+A line that two documents share word for word goes from all but the first of them. For lines
+that differ in fields ("Posted by ... in ..."), every distinct line goes down a log-template tree of
+fixed depth: first by its number of tokens, then by its leading tokens, where a token with a
+digit counts as a field. As a field may stand there too, the same is done with the two tokens in
+the middle and the last two. Within a node, tokens that many lines have at the same position
+are fixed, and all others are fields; lines that agree in all fixed tokens share a template.
+
+Two lines cannot show which of their words are fields. A template with fields therefore counts only
+if clearly more documents have it and each field takes several values. The first document
+(smallest ``doc_id``) that holds a line or template keeps it.
+
+Everything runs as Spark expressions on hashes. Tokens are only read again for nodes that hold enough
+distinct lines of several documents.
 """
 
 from __future__ import annotations
@@ -23,96 +22,106 @@ from pyspark.sql import functions as F
 
 from starwash.llm.storage import stored
 
-LEADING = 2
-SHORT = 10
+# Lines with fewer tokens than the first number have no fields; those with fewer than the second need more documents.
 MIN_TOKENS = 4
+SHORT = 10
+# Documents that must share a line word for word, and the same for lines under MIN_TOKENS, which chance repeats.
 MIN_DOCUMENTS = 2
-SHORT_DOCUMENTS = 3
+MIN_DOCUMENTS_TINY = 3
+# Documents that must share a template with fields, and the same for lines under SHORT.
+FIELD_DOCUMENTS = 5
+FIELD_DOCUMENTS_SHORT = 10
+FIELD_VALUES = 3
+# Shares of a node's lines from which a token is fixed. The higher one sees fields with few values, the lower one
+# several templates in one node. Then the share of fixed tokens that a template needs.
+FREQUENT = (0.5, 0.2)
 ALIKE = 0.6
-FREQUENT = 0.2
-_GAP = r"[\x20\x09-\x0D]+"
-# A token with a digit. Matches start where tokens start, so a very long token is read once only.
-_FIELD = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+"
 
 
-def line_templates(line: Column) -> Column:
-    """``keys``, hashes of the templates that a line belongs to, and ``tokens``, a hash of two bytes for each token.
+def with_lines(docs: DataFrame) -> DataFrame:
+    """Every line that is not blank: ``doc_id``, ``hash`` of the text, ``line`` (its number), ``n`` tokens, their
+    hashes ``tokens``, ``same`` and ``check`` (equal for equal lines), and the tree nodes that it belongs to."""
+    lines = (docs.select("doc_id", F.xxhash64("text").alias("hash"), F.posexplode(F.split("text", "\n")).alias("line", "text"))
+                 .withColumn("words", F.filter(F.split(F.translate("text", "\t\x0b\x0c\r", "    "), " "), lambda w: w != ""))
+                 .withColumn("n", F.size("words")).where("n > 0"))
 
-    A blank line has no keys. Those of lines with fewer than ``MIN_TOKENS`` tokens are odd, all
-    others even.
-    """
-    tokens = F.filter(F.split(F.regexp_replace(line, _FIELD, "*"), _GAP), lambda t: t != "")
-
-    def keys(t: Column) -> Column:
-        n = F.size(t)
-        lead, half = F.slice(t, 1, LEADING), F.floor((n - LEADING) / 2).cast("int")
-        front = F.xxhash64(F.lit(1), n, lead, F.slice(t, F.lit(LEADING + 1), F.greatest(half, F.lit(0))))
-        back = F.xxhash64(F.lit(2), n, lead, F.slice(t, F.greatest(half, F.lit(0)) + LEADING + 1, n))
-        exact = F.xxhash64(F.lit(3), F.filter(F.split(line, _GAP), lambda w: w != ""))
-        even = F.lit(-2).cast("long")
-        even = F.lit(-2).cast("long")
-        found = (F.when(n == 0, F.array().cast("array<bigint>"))
-                  .when(n < MIN_TOKENS, F.array(exact.bitwiseOR(F.lit(1))))
-                  .when(n < SHORT, F.array(F.xxhash64(F.lit(0), t).bitwiseAND(even)))
-                  .otherwise(F.array(front.bitwiseAND(even), back.bitwiseAND(even))))
-        return F.struct(found.alias("keys"), F.transform(t, lambda w: F.shiftright(F.hash(w), 16).cast("short")).alias("tokens"))
-
-    return F.transform(F.array(tokens), keys)[0]
-
-
-def templates_with_fields(lines: DataFrame) -> DataFrame:
-    """Templates whose fields vary from line to line: ``doc_id``, ``hash``, ``line`` and ``key``.
-
-    ``lines`` has ``tokens`` and the ids of each line. Keys of lines with fewer than ``SHORT``
-    tokens are odd, all others even.
+    def token(at: Column) -> Column:
+        word = F.get("words", at)
+        return F.when(word.rlike("[0-9]"), F.lit("*")).otherwise(word)
+
+    n = F.col("n")
+    nodes = [F.xxhash64(F.lit(i), n, token(at), token(at + 1)) for i, at in enumerate((F.lit(0), F.floor(n / 2).cast("int") - 1, n - 2))]
+    return lines.select("doc_id", "hash", "line", "n", F.transform("words", lambda w: F.hash(w)).alias("tokens"),
+                        F.xxhash64("words").alias("same"), F.hash("words").alias("check"),
+                        F.when(n >= MIN_TOKENS, F.array(*nodes)).otherwise(F.array().cast("array<bigint>")).alias("nodes"))
+
+
+def recurring_templates(lines: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Lines (``same``, ``check``) whose template with fields recurs, and the ``first`` document that has it.
+
+    ``distinct`` has each distinct line once, with its nodes and its first document.
     """
-    n = F.size("tokens")
-    pairs = [F.lit(1), F.floor(n / 2).cast("int"), n - 1]
-    nodes = F.array(*[F.xxhash64(F.lit(i), n, F.slice("tokens", at, F.lit(2))) for i, at in enumerate(pairs)])
-    placed = lines.where(n >= MIN_TOKENS).withColumn("node", F.explode(nodes))
-    text = F.xxhash64("tokens")
-    shared = (placed.groupBy("node").agg(F.count(F.lit(1)).alias("lines"), F.min("doc_id").alias("a"), F.max("doc_id").alias("b"),
-                                         F.min(text).alias("c"), F.max(text).alias("d"))
-                    .where((F.col("a") != F.col("b")) & (F.col("c") != F.col("d"))).select("node", "lines"))
-    placed = stored(placed.join(shared, "node"), "template-nodes")
-    common = (placed.select("node", "lines", F.posexplode("tokens").alias("at", "token"))
-                    .groupBy("node", "lines", "at", "token").agg(F.count(F.lit(1)).alias("n"))
-                    .where((F.col("n") > 1) & (F.col("n") >= FREQUENT * F.col("lines")))
-                    .groupBy("node").agg(F.array_sort(F.collect_list(
-                        F.struct("at", "token", (2 * F.col("n") > F.col("lines")).alias("most")))).alias("common")))
-
-    agreed = F.filter("common", lambda c: F.get("tokens", c["at"]) == c["token"])
-    most = F.size(F.filter("agreed", lambda c: c["most"]))
-    key = (F.when(most >= ALIKE * n, F.xxhash64("node"))
-            .when(F.size("agreed") >= ALIKE * n, F.xxhash64("node", F.transform("agreed", lambda c: F.struct(c["at"], c["token"])))))
-    key = key.bitwiseAND(F.lit(-2).cast("long")).bitwiseOR(F.when(n < SHORT, 1).otherwise(0).cast("long"))
-    return (placed.join(common, "node").withColumn("agreed", agreed)
-                  .select("doc_id", "hash", "line", key.alias("key")).where(F.col("key").isNotNull()))
+    placed = distinct.select("same", "check", "first", F.explode("nodes").alias("node"))
+    shared = (placed.groupBy("node").agg(F.count(F.lit(1)).alias("lines"), F.min("first").alias("a"), F.max("first").alias("b"))
+                    .where((F.col("lines") >= FIELD_DOCUMENTS) & (F.col("a") != F.col("b"))).select("node", "lines"))
+    wanted = stored(placed.join(shared, "node").select("same", "check", "node", "lines"), "template-nodes")
+    tokens = (lines.select("same", "check", "n", "tokens").join(wanted.select("same", "check").distinct(), ["same", "check"])
+                   .groupBy("same", "check").agg(F.any_value("n").alias("n"), F.any_value("tokens").alias("tokens")))
+    placed = stored(wanted.join(tokens, ["same", "check"]), "template-tokens")
+
+    fixed = (placed.select("node", "lines", F.posexplode("tokens").alias("at", "token"))
+                   .groupBy("node", "lines", "at", "token").agg(F.count(F.lit(1)).alias("copies"))
+                   .where((F.col("copies") > 1) & (F.col("copies") >= min(FREQUENT) * F.col("lines")))
+                   .groupBy("node").agg(F.collect_list(F.struct("at", "token", (F.col("copies") / F.col("lines")).alias("share"))).alias("fixed")))
+    agreed = F.array_sort(F.filter("fixed", lambda f: F.get("tokens", f["at"]) == f["token"]))
+    by_share = [F.transform(F.filter("agreed", lambda f: f["share"] >= share), lambda f: F.struct(f["at"], f["token"])) for share in FREQUENT]
+    masked = (placed.join(fixed, "node").withColumn("agreed", agreed)
+                    .withColumn("agreed", F.explode(F.array_distinct(F.array(*by_share))))
+                    .where(F.size("agreed") >= ALIKE * F.col("n"))
+                    .select("same", "check", "n", "tokens", "agreed.at", F.xxhash64("node", "agreed").alias("template"),
+                            F.hash("node", "agreed").alias("template_check")))
+    masked = stored(masked, "template-masks")
+    template = ["template", "template_check"]
+
+    # Only lines with a field can lack one that takes several values; equal lines are dropped elsewhere.
+    values = (masked.select(*template, F.posexplode("tokens").alias("place", "token"), "at")
+                    .where(~F.array_contains("at", F.col("place"))).groupBy(*template, "place", "token").count()
+                    .groupBy(*template, "place").agg(F.count(F.lit(1)).alias("values"))
+                    .groupBy(*template).agg(F.min("values").alias("values")).where(F.col("values") >= FIELD_VALUES).drop("values"))
+    of_line = masked.select("same", "check", "n", *template).join(values, template)
+    held = lines.select("doc_id", "same", "check").join(of_line, ["same", "check"]).select(*template, "n", "doc_id").distinct()
+    least = F.when(F.col("n") < SHORT, FIELD_DOCUMENTS_SHORT).otherwise(FIELD_DOCUMENTS)
+    recurring = (held.groupBy(*template, "n").agg(F.count(F.lit(1)).alias("documents"), F.min("doc_id").alias("first"))
+                     .where(F.col("documents") >= least).select(*template, "first"))
+    return of_line.join(recurring, template).groupBy("same", "check").agg(F.min("first").alias("first"))
+
+
+def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+    """``_id``, ``_hash`` and ``_lines``: for each text with recurring lines, the numbers of those to drop."""
+    lines = stored(with_lines(docs), "template-lines")
+    tiny = F.when(F.col("n") < MIN_TOKENS, max(min_documents, MIN_DOCUMENTS_TINY)).otherwise(min_documents)
+    distinct = stored(lines.select("doc_id", "same", "check", "n", "nodes").dropDuplicates(["doc_id", "same", "check"])
+                           .groupBy("same", "check").agg(F.count(F.lit(1)).alias("documents"), F.min("doc_id").alias("first"),
+                                                         F.any_value("n").alias("n"), F.any_value("nodes").alias("nodes")), "template-distinct")
+    equal = distinct.where(F.col("documents") >= tiny).select("same", "check", "first")
+    recurring = (equal.unionByName(recurring_templates(lines, distinct))
+                      .groupBy("same", "check").agg(F.min("first").alias("first")))
+    return (lines.select("doc_id", "hash", "line", "same", "check").join(recurring, ["same", "check"])
+                 .where(~F.col("doc_id").eqNullSafe(F.col("first")))
+                 .groupBy(F.col("doc_id").alias("_id"), F.col("hash").alias("_hash")).agg(F.collect_set("line").alias("_lines")))
 
 
 def drop_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, dropped: str | None = None) -> DataFrame:
     """``docs`` with recurring lines taken out of ``text``; every row stays.
 
-    A line goes if one of its templates occurs in at least ``min_documents`` rows and this row
-    does not have the smallest ``doc_id`` among them. Lines with fewer than ``MIN_TOKENS``
-    tokens, and those with fewer than ``SHORT`` that differ in fields, need at least
-    ``SHORT_DOCUMENTS`` rows. ``n_chars``, if there is such a column, is
-    set anew. NULL and empty texts and blank lines stay as they are. Repeated rows are treated
-    alike. With ``dropped``, a column of that name counts the lines taken out.
+    A line goes if ``min_documents`` documents have it word for word (more if it is very short),
+    or enough have its template with fields, and this document is not the first of them. Rows with one
+    ``doc_id`` are one document, and so are those with none, which are never the first.
+    ``n_chars``, if there is such a column, is set anew. NULL and empty texts and blank lines stay as
+    they are. Repeated rows are treated alike. With ``dropped``, a column of that name counts the
+    lines taken out.
     """
-    lines = F.transform(F.split(F.coalesce("text", F.lit("")), "\n"), line_templates)
-    table = stored(docs.select("doc_id", F.xxhash64("text").alias("hash"), lines.alias("lines")), "templates")
-    each = table.select("doc_id", "hash", F.posexplode("lines").alias("line", "of"))
-    fields = stored(templates_with_fields(each.select("doc_id", "hash", "line", "of.tokens")), "template-fields")
-    held = (table.select("doc_id", F.explode(F.array_distinct(F.flatten("lines.keys"))).alias("key"))
-                 .unionByName(fields.select("doc_id", "hash", "key").distinct().drop("hash")))
-    least = F.when(F.col("key") % 2 == 0, min_documents).otherwise(max(min_documents, SHORT_DOCUMENTS))
-    recurring = (held.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first"))
-                     .where(F.col("n") >= least).select("key", "first"))
-    found = (each.select("doc_id", "hash", "line", F.explode("of.keys").alias("key")).unionByName(fields)
-                 .join(recurring, "key").where(~F.col("doc_id").eqNullSafe(F.col("first")))
-                 .groupBy(F.col("doc_id").alias("_id"), F.col("hash").alias("_hash"))
-                 .agg(F.collect_set("line").alias("_lines")))
+    found = recurring_lines(docs, min_documents)
     joined = docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left")
     left = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_lines", i)), "\n")
     text = F.when(F.col("_lines").isNull(), F.col("text")).otherwise(left)
