@@ -11,8 +11,9 @@ Two lines cannot show which of their words are fields. A template with fields th
 if clearly more documents have it and each field takes several values. The first document
 (smallest ``doc_id``) that holds a line or template keeps it.
 
-Everything runs as Spark expressions on hashes. Tokens are only read again for nodes that hold enough
-distinct lines of several documents.
+Everything runs as Spark expressions on hashes. The first pass over the texts keeps no tokens. The
+second one takes those of lines in nodes that hold enough distinct lines of several documents;
+a bitmap of fixed size tells most other lines before anything is shuffled.
 """
 
 from __future__ import annotations
@@ -36,38 +37,55 @@ FIELD_VALUES = 3
 # several templates in one node. Then the share of fixed tokens that a template needs.
 FREQUENT = (0.5, 0.2)
 ALIKE = 0.6
+# Bitmaps of 32,768 bits (4 KB) that mark shared nodes; with more nodes than bits they only filter less.
+BITMAPS = 1024
 
 
-def with_lines(docs: DataFrame) -> DataFrame:
-    """Every line that is not blank: ``doc_id``, ``hash`` of the text, ``line`` (its number), ``n`` tokens, their
-    hashes ``tokens``, ``same`` and ``check`` (equal for equal lines), and the tree nodes that it belongs to."""
+def with_words(docs: DataFrame) -> DataFrame:
+    """Every line that is not blank: ``doc_id``, ``hash`` of the text, ``line`` (its number), ``words``, ``n`` of them,
+    ``same`` and ``check`` (equal for equal lines), and the ``nodes`` of the tree that it belongs to."""
     lines = (docs.select("doc_id", F.xxhash64("text").alias("hash"), F.posexplode(F.split("text", "\n")).alias("line", "text"))
-                 .withColumn("words", F.filter(F.split(F.translate("text", "\t\x0b\x0c\r", "    "), " "), lambda w: w != ""))
-                 .withColumn("n", F.size("words")).where("n > 0"))
+                 .where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+                 .withColumn("words", F.array_remove(F.split(F.translate("text", "\t\x0b\x0c\r", "    "), " "), "")))
 
     def token(at: Column) -> Column:
         word = F.get("words", at)
         return F.when(word.rlike("[0-9]"), F.lit("*")).otherwise(word)
 
-    n = F.col("n")
+    n = F.size("words")
     nodes = [F.xxhash64(F.lit(i), n, token(at), token(at + 1)) for i, at in enumerate((F.lit(0), F.floor(n / 2).cast("int") - 1, n - 2))]
-    return lines.select("doc_id", "hash", "line", "n", F.transform("words", lambda w: F.hash(w)).alias("tokens"),
-                        F.xxhash64("words").alias("same"), F.hash("words").alias("check"),
+    return lines.select("doc_id", "hash", "line", "words", n.alias("n"), F.xxhash64("words").alias("same"), F.hash("words").alias("check"),
                         F.when(n >= MIN_TOKENS, F.array(*nodes)).otherwise(F.array().cast("array<bigint>")).alias("nodes"))
 
 
-def recurring_templates(lines: DataFrame, distinct: DataFrame) -> DataFrame:
+def _bits(node: str) -> tuple[Column, Column]:
+    """Bitmap and position in it that a node is marked at."""
+    bit = F.pmod(F.col(node), F.lit(BITMAPS * 32768)) + 1
+    return F.bitmap_bucket_number(bit), F.bitmap_bit_position(bit)
+
+
+def lines_in_nodes(docs: DataFrame, shared: DataFrame) -> DataFrame:
+    """``same``, ``check``, ``n``, ``tokens`` (hashes) and all columns of ``shared``, once for each distinct line in a shared ``node``."""
+    which, place = _bits("node")
+    bitmaps = shared.groupBy(which.alias("which")).agg(F.bitmap_construct_agg(place).alias("bits"))
+    # Not explode: Spark would first filter by the size of the array, and find the words anew for each use in that filter.
+    placed = with_words(docs).select("same", "check", "n", "words", F.explode_outer("nodes").alias("node")).withColumn("which", which)
+    byte = F.conv(F.hex(F.substring("bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    maybe = placed.join(F.broadcast(bitmaps), "which").where(F.getbit(byte, (place % 8).cast("int")) == 1)
+    maybe = maybe.select("same", "check", "n", "node", F.transform("words", lambda w: F.hash(w)).alias("tokens"))
+    return (maybe.join(shared, "node").groupBy("same", "check", "node", "lines")
+                 .agg(F.any_value("n").alias("n"), F.any_value("tokens").alias("tokens")))
+
+
+def recurring_templates(docs: DataFrame, lines: DataFrame, distinct: DataFrame) -> DataFrame:
     """Lines (``same``, ``check``) whose template with fields recurs, and the ``first`` document that has it.
 
-    ``distinct`` has each distinct line once, with its nodes and its first document.
+    ``lines`` has all lines, ``distinct`` each distinct one once, with its nodes and first document.
     """
-    placed = distinct.select("same", "check", "first", F.explode("nodes").alias("node"))
-    shared = (placed.groupBy("node").agg(F.count(F.lit(1)).alias("lines"), F.min("first").alias("a"), F.max("first").alias("b"))
-                    .where((F.col("lines") >= FIELD_DOCUMENTS) & (F.col("a") != F.col("b"))).select("node", "lines"))
-    wanted = stored(placed.join(shared, "node").select("same", "check", "node", "lines"), "template-nodes")
-    tokens = (lines.select("same", "check", "n", "tokens").join(wanted.select("same", "check").distinct(), ["same", "check"])
-                   .groupBy("same", "check").agg(F.any_value("n").alias("n"), F.any_value("tokens").alias("tokens")))
-    placed = stored(wanted.join(tokens, ["same", "check"]), "template-tokens")
+    shared = (distinct.select("first", F.explode("nodes").alias("node")).groupBy("node")
+                      .agg(F.count(F.lit(1)).alias("lines"), F.min("first").alias("a"), F.max("first").alias("b"))
+                      .where((F.col("lines") >= FIELD_DOCUMENTS) & (F.col("a") != F.col("b"))).select("node", "lines"))
+    placed = stored(lines_in_nodes(docs, stored(shared, "template-nodes")), "template-tokens")
 
     fixed = (placed.select("node", "lines", F.posexplode("tokens").alias("at", "token"))
                    .groupBy("node", "lines", "at", "token").agg(F.count(F.lit(1)).alias("copies"))
@@ -98,13 +116,13 @@ def recurring_templates(lines: DataFrame, distinct: DataFrame) -> DataFrame:
 
 def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """``_id``, ``_hash`` and ``_lines``: for each text with recurring lines, the numbers of those to drop."""
-    lines = stored(with_lines(docs), "template-lines")
+    lines = stored(with_words(docs).drop("words"), "template-lines")
     tiny = F.when(F.col("n") < MIN_TOKENS, max(min_documents, MIN_DOCUMENTS_TINY)).otherwise(min_documents)
     distinct = stored(lines.select("doc_id", "same", "check", "n", "nodes").dropDuplicates(["doc_id", "same", "check"])
                            .groupBy("same", "check").agg(F.count(F.lit(1)).alias("documents"), F.min("doc_id").alias("first"),
                                                          F.any_value("n").alias("n"), F.any_value("nodes").alias("nodes")), "template-distinct")
     equal = distinct.where(F.col("documents") >= tiny).select("same", "check", "first")
-    recurring = (equal.unionByName(recurring_templates(lines, distinct))
+    recurring = (equal.unionByName(recurring_templates(docs, lines, distinct))
                       .groupBy("same", "check").agg(F.min("first").alias("first")))
     return (lines.select("doc_id", "hash", "line", "same", "check").join(recurring, ["same", "check"])
                  .where(~F.col("doc_id").eqNullSafe(F.col("first")))
