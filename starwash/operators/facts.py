@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starwash.functions.text import UNIT_TARGET, normalize_unit
 from starwash.operators import quantiles as Q
+from starwash.operators.running import running
 from starwash.schemas import GRAIN
 
 PRICE_COLUMNS = ("buy_price", "sell_price")
@@ -148,6 +150,17 @@ def global_mode_impute(facts: DataFrame, col: str = "unit", default: str = UNIT_
     ])
 
 
+def late_arrivals(facts: DataFrame, slack: dt.timedelta = dt.timedelta(days=1)) -> DataFrame:
+    """Rows recorded more than ``slack`` before ``high_water``, the latest time among rows with a smaller ``id``.
+
+    A daily run that reads back ``slack`` from its cursor can miss them. Rows without a time are neither late nor do
+    they count for others.
+    """
+    timed = facts.select("id", "recorded_at").where(F.col("recorded_at").isNotNull())
+    late = F.col("recorded_at") < F.col("high_water") - F.lit(slack)
+    return running(timed, ["id"], "recorded_at", "high_water", "max").where(late)
+
+
 def relabel_units(facts: DataFrame, col: str = "unit") -> DataFrame:
     """Relabel alias spellings of the per-luong unit (prices untouched)."""
     return facts.withColumn(col, normalize_unit(col))

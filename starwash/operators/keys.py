@@ -18,6 +18,41 @@ def resolve_mapping(mapping: DataFrame) -> DataFrame:
                    .agg(F.max_by(F.col("new_id"), F.struct("mapped_at", "new_id")).alias("new_id")))
 
 
+def compact_mapping(mapping: DataFrame) -> DataFrame:
+    """Where each old id ends up: ``old_id``, ``final_id`` and ``in_cycle``.
+
+    Mappings are followed until an id that has none or maps to itself. A path that runs into a cycle of
+    two or more ids ends at the smallest of them. By pointer doubling, each round doubles the steps taken, so chains of
+    any length take a logarithmic number of rounds. On its way each id collects the
+    smallest id that it passed; after more steps than there are ids, every pointer of an endless path
+    stands on its cycle, and another such number of steps passes all of the cycle.
+    """
+    checkpoint_dir(mapping.sparkSession)
+    one = resolve_mapping(mapping).select("old_id", F.when(F.col("new_id") != F.col("old_id"), F.col("new_id")).alias("to"))
+    ids = one.select("old_id", F.coalesce("to", "old_id").alias("to"), F.coalesce("to", "old_id").alias("least")).checkpoint()
+
+    def doubled(jumps: DataFrame) -> DataFrame:
+        on = jumps.select(F.col("old_id").alias("_at"), F.col("to").alias("_to"), F.col("least").alias("_least"))
+        return (jumps.join(on, F.col("to") == F.col("_at"), "left")
+                     .select("old_id", F.coalesce("_to", "to").alias("to"), F.least("least", "_least").alias("least")).checkpoint())
+
+    # Ids where a path ends: those without a mapping, and those that map to themselves.
+    moving = one.where("to is not null").select(F.col("old_id").alias("_at"))
+    jumps, steps, most = ids, 1, ids.count()
+    while True:
+        open_ = jumps.join(moving, F.col("to") == F.col("_at"), "left_semi")
+        count = open_.count()
+        if count == 0 or steps > most:
+            break
+        jumps, steps = doubled(jumps), 2 * steps
+    ends = jumps.join(moving, F.col("to") == F.col("_at"), "left_anti").select("old_id", F.col("to").alias("final_id"), F.lit(False).alias("in_cycle"))
+    if count == 0:
+        return ends
+    # ``least`` of an id on a cycle has passed the whole cycle and nothing else.
+    cycles = jumps.select(F.col("old_id").alias("_at"), F.col("least").alias("final_id"))
+    return ends.unionByName(open_.join(cycles, F.col("to") == F.col("_at")).select("old_id", "final_id", F.lit(True).alias("in_cycle")))
+
+
 def remap_column(df: DataFrame, col: str, mapping: DataFrame, resolved: bool = False) -> DataFrame:
     """Rewrite ``col`` through ``old_id -> new_id`` one hop; unmapped values and row count kept."""
     m = mapping if resolved else resolve_mapping(mapping)

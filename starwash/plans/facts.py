@@ -8,7 +8,7 @@ from pyspark.sql.window import Window
 
 from starwash.functions.text import normalize_unit as unit_expr
 from starwash.operators import facts as ops
-from starwash.operators.keys import remap_impact as impact, remap_keys as remap
+from starwash.operators.keys import compact_mapping, remap_impact as impact, remap_keys as remap
 from starwash.plans.common import Tables, cursor_of
 from starwash.schemas import FACT_COLUMNS
 from starwash.sources import tables as scans
@@ -314,6 +314,27 @@ FROM best b LEFT JOIN gold_types g ON b.type_id = g.id LEFT JOIN locations l ON
 """
 
 
+def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Facts that came too late for the daily job's one-day lookback, and may be missing from the clean table."""
+    return ops.late_arrivals(Tables(spark, tables_dir).price_facts)
+
+
+LATE_ARRIVALS_SQL = """
+SELECT id, recorded_at, high_water FROM (
+  SELECT id, recorded_at, max(recorded_at) OVER (ORDER BY id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high_water
+  FROM price_facts)
+WHERE recorded_at < high_water - INTERVAL 1 DAY
+"""
+
+
+def compact_id_maps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Final id of every merged type and location, however long its chain of mappings is."""
+    t = Tables(spark, tables_dir)
+    columns = ["kind", "old_id", "final_id", "in_cycle"]
+    return (compact_mapping(t.type_id_map).withColumn("kind", F.lit("type")).select(*columns)
+            .unionByName(compact_mapping(t.location_id_map).withColumn("kind", F.lit("location")).select(*columns)))
+
+
 def ordered_preview(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """First ``n`` new fact rows after the stream cursor, in time order (a top-n report)."""
     t = Tables(spark, tables_dir)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 import brute
 from starwash.operators import quantiles as Q
 from starwash.operators import similarity as S
+from starwash.operators.keys import compact_mapping
 from starwash.plans.state import guarded_replace
 from starwash.sources import cursors as C
 from starwash.sources.store import TableStore
@@ -136,3 +137,31 @@ def test_leader_groups_with_cliques_match_greedy(spark, seed):
         return same or (min(x, y), max(x, y)) in edges
 
     assert got == brute.greedy_groups(order, linked)
+
+
+def _followed(pairs):
+    """Final ids of mappings, found by walking each path."""
+    to = {}
+    for old, new, at in sorted(pairs, key=lambda p: (p[2], p[1])):
+        to[old] = new
+    out = {}
+    for start in to:
+        path, at = [], start
+        while at in to and to[at] != at and at not in path:
+            path.append(at)
+            at = to[at]
+        cycle = path[path.index(at):] if at in path else []
+        out[start] = (min(cycle), True) if cycle else (at, False)
+    return out
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_compacted_mappings_equal_walked_paths(spark, seed):
+    pick = random.Random(seed)
+    pairs = [(pick.randrange(60), pick.randrange(80), pick.randrange(3)) for _ in range(70)]
+    pairs += [(1000 + i, 1001 + i, 0) for i in range(40)] + [(2000 + i, 2000 + (i + 1) % 7, 0) for i in range(7)] + [(2010, 2003, 0), (5, 5, 9)]
+    pairs += pairs[:5]
+    table = spark.createDataFrame(pairs, "old_id long, new_id long, mapped_at long")
+    got = compact_mapping(table)
+    assert {r["old_id"]: (r["final_id"], r["in_cycle"]) for r in got.collect()} == _followed(pairs) and got.count() == len(_followed(pairs))
+    assert compact_mapping(table.limit(0)).count() == 0
