@@ -242,7 +242,7 @@ GROUP BY m.old_id, m.new_id
 """
 
 
-def _clean_for_summary(facts: DataFrame) -> DataFrame:
+def clean_quotes(facts: DataFrame) -> DataFrame:
     """Latest version per grain, complete rows only, exact global outliers removed."""
     complete = ops.drop_incomplete(ops.dedup_latest(facts)).checkpoint()
     flagged = ops.iqr_outliers(complete, exact=True, name="_out")
@@ -253,7 +253,7 @@ def daily_avg_price(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily average buy and sell price per product over clean, current quotes."""
     facts = Tables(spark, tables_dir).price_facts.select(
         "id", "source_id", "type_id", "location_id", "time_id", "buy_price", "sell_price", "recorded_at")
-    kept = _clean_for_summary(facts)
+    kept = clean_quotes(facts)
     return (kept.groupBy("type_id", F.to_date("recorded_at").alias("day"))
                 .agg(F.count(F.lit(1)).alias("n_quotes"),
                      F.avg("buy_price").alias("avg_buy"),
