@@ -161,6 +161,26 @@ def late_arrivals(facts: DataFrame, slack: dt.timedelta = dt.timedelta(days=1))
     return running(timed, ["id"], "recorded_at", "high_water", "max").where(late)
 
 
+def quote_fates(facts: DataFrame, keys: Sequence[str] = GRAIN) -> DataFrame:
+    """What a full clean makes of every row: ``id``, ``fate`` and ``clean_id``, the row that stands for its grain.
+
+    ``fate`` is the first that holds: ``undated`` (no time, so never read), ``superseded`` (another row of its grain
+    is newer), ``incomplete`` (newest, but without a price), ``outlier`` (outside the exact fences of the clean rows) or
+    ``clean``. ``clean_id`` is NULL if the grain has no clean row. ``facts`` have the keys that the clean gives them.
+    """
+    newest = dedup_latest(facts.where(F.col("recorded_at").isNotNull()).select("id", *keys, "recorded_at", *PRICE_COLUMNS), keys).checkpoint()
+    outliers = iqr_outliers(drop_incomplete(newest, PRICE_COLUMNS), name="_outlier").select("id", "_outlier")
+    fate = F.when(F.col("_outlier").isNull(), "incomplete").when(F.col("_outlier") == 1, "outlier").otherwise("clean")
+    standing = newest.join(outliers, "id", "left").select(
+        F.col("id").alias("_newest"), fate.alias("_fate"), *[F.col(k).alias(f"_{k}") for k in keys])
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    dated = F.col("recorded_at").isNotNull()
+    return facts.join(standing, same, "left").select(
+        *[c for c in facts.columns if c not in (*keys, "recorded_at", *PRICE_COLUMNS)],
+        F.when(~dated, "undated").when(F.col("id") != F.col("_newest"), "superseded").otherwise(F.col("_fate")).alias("fate"),
+        F.when(dated & (F.col("_fate") != "incomplete"), F.col("_newest")).alias("clean_id"))
+
+
 def relabel_units(facts: DataFrame, col: str = "unit") -> DataFrame:
     """Relabel alias spellings of the per-luong unit (prices untouched)."""
     return facts.withColumn(col, normalize_unit(col))

@@ -9,6 +9,7 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starwash.operators.quantiles import exact_quantiles
 from starwash.operators.running import neighbours
 from starwash.schemas import GRAIN
 
@@ -121,3 +122,47 @@ def stale_series(quotes: DataFrame, max_days: int = 7, as_of: dt.datetime | None
     day = 24 * 3600 * 1_000_000
     return (newest.crossJoin(F.broadcast(now)).where(age > max_days * day)
                   .select("type_id", "location_id", "last_quote_at", F.floor(age / day).cast("long").alias("days_old")))
+
+
+def rescaled_prices(facts: DataFrame) -> DataFrame:
+    """Prices brought to the power of ten of their day: ``id``, and each price with the ``shift`` it took.
+
+    A day's level is the exact median of all its prices, buy and sell together; a price moves by the
+    power of ten that brings it nearest to the level on a log scale. A price that is no positive finite
+    number, or has no day, stays as it is with shift 0.
+    """
+    rows = facts.select("id", F.to_date("recorded_at").alias("day"), *PRICES)
+
+    def usable(c):
+        return F.coalesce((c > 0) & (c < float("inf")), F.lit(False))
+
+    prices = rows.where("day is not null").select("day", F.explode(F.array(*PRICES)).alias("price")).where(usable(F.col("price")))
+    levels = exact_quantiles(prices, ["price"], [0.5], ["day"]).withColumnRenamed("price_p0", "_level")
+
+    def shift(c):
+        away = F.round(F.log10("_level") - F.log10(c)).cast("int")
+        return F.when(usable(F.col(c)), F.coalesce(away, F.lit(0))).otherwise(0)
+
+    def moved(c):
+        return F.when(shift(c) == 0, F.col(c)).otherwise(F.col(c) * F.pow(F.lit(10.0), shift(c)))
+
+    return rows.join(levels, "day", "left").select(
+        "id", moved("buy_price").alias("buy_price"), shift("buy_price").alias("buy_shift"),
+        moved("sell_price").alias("sell_price"), shift("sell_price").alias("sell_shift"))
+
+
+def daily_series(quotes: DataFrame, window: int = 7) -> DataFrame:
+    """A row for each type and calendar day from its first quote to its last, with a moving average of the sell price.
+
+    A day without quotes repeats the averages of the day before, with ``n_quotes`` 0. ``trend_sell`` is
+    the mean over ``window`` days, or over fewer at the start. Quotes are averaged by day first, so what
+    a type's window sorts is one row for each day.
+    """
+    known = quotes.groupBy("type_id", F.to_date("recorded_at").alias("first")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("buy_price").alias("avg_buy"), F.avg("sell_price").alias("avg_sell"))
+    of_type = Window.partitionBy("type_id")
+    until = F.coalesce(F.date_sub(F.lead("first").over(of_type.orderBy("first")), 1), F.col("first"))
+    days = known.withColumn("until", until).withColumn("day", F.explode(F.sequence("first", "until")))
+    trend = F.avg("avg_sell").over(of_type.orderBy("day").rowsBetween(1 - window, 0))
+    return days.select("type_id", "day", F.when(F.col("day") == F.col("first"), F.col("n")).otherwise(0).alias("n_quotes"),
+                       "avg_buy", "avg_sell", trend.alias("trend_sell"))

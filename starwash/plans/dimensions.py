@@ -274,3 +274,27 @@ WITH d AS (
 SELECT date, day, strftime(day, '%Y%m%d') AS day_key, strftime(day + INTERVAL 1 DAY, '%Y%m%d') AS next_key
 FROM d
 """
+
+
+def type_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which name, purity, category and brand each product type had, and from when to when, out of all stored dumps."""
+    return dims.attribute_history(Tables(spark, tables_dir).type_snapshots, TYPE_COLUMNS[1:])
+
+
+TYPE_HISTORY_SQL = """
+WITH dumps AS (
+  SELECT run_ts, tag, row_number() OVER w AS nr, lead(run_ts) OVER w AS next_ts
+  FROM (SELECT DISTINCT run_ts, tag FROM type_snapshots) WINDOW w AS (ORDER BY run_ts, tag)),
+held AS (
+  SELECT DISTINCT s.id, s.type_name, s.purity, s.category, s.brand, d.* FROM type_snapshots s JOIN dumps d USING (run_ts, tag)),
+stretches AS (
+  SELECT *, nr - row_number() OVER (PARTITION BY id, type_name, purity, category, brand ORDER BY nr) AS stretch FROM held),
+whole AS (
+  SELECT id, type_name, purity, category, brand, min(nr) AS low, max(nr) AS high
+  FROM stretches GROUP BY id, type_name, purity, category, brand, stretch)
+SELECT w.id, a.run_ts AS valid_from, a.tag AS from_tag, b.next_ts AS valid_to,
+       CASE WHEN n.id IS NOT NULL THEN 'changed' WHEN b.next_ts IS NOT NULL THEN 'removed' END AS ended_by,
+       w.type_name, w.purity, w.category, w.brand
+FROM whole w JOIN dumps a ON w.low = a.nr JOIN dumps b ON w.high = b.nr
+LEFT JOIN whole n ON n.id = w.id AND n.low = w.high + 1
+"""

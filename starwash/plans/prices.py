@@ -132,3 +132,29 @@ SELECT a.type_id, a.location_id, g.type_name, l.city, a.last_quote_at, a.age //
 FROM aged a LEFT JOIN gold_types g ON a.type_id = g.id LEFT JOIN locations l ON a.location_id = l.id
 WHERE a.age > 7 * 86400000000
 """
+
+
+def repair_scaled_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prices off by a power of ten, such as thousands read as units, corrected instead of lost as outliers."""
+    return prices.rescaled_prices(Tables(spark, tables_dir).price_facts)
+
+
+REPAIR_SCALED_PRICES_SQL = """
+WITH p AS (
+  SELECT CAST(recorded_at AS DATE) AS day, unnest([buy_price, sell_price]) AS price FROM price_facts WHERE recorded_at IS NOT NULL),
+levels AS (SELECT day, log10(median(price)) AS level FROM p WHERE price > 0 AND isfinite(price) GROUP BY day),
+shifts AS (
+  SELECT f.*, CASE WHEN buy_price > 0 AND isfinite(buy_price) THEN coalesce(CAST(round(level - log10(buy_price)) AS INT), 0) ELSE 0 END AS buy_shift,
+         CASE WHEN sell_price > 0 AND isfinite(sell_price) THEN coalesce(CAST(round(level - log10(sell_price)) AS INT), 0) ELSE 0 END AS sell_shift
+  FROM price_facts f LEFT JOIN levels ON CAST(f.recorded_at AS DATE) = day)
+SELECT id, CASE WHEN buy_shift = 0 THEN buy_price ELSE buy_price * pow(10, buy_shift) END AS buy_price, buy_shift,
+       CASE WHEN sell_shift = 0 THEN sell_price ELSE sell_price * pow(10, sell_shift) END AS sell_price, sell_shift
+FROM shifts
+"""
+
+
+def daily_price_series(spark: SparkSession, tables_dir: str, window: int = 7) -> DataFrame:
+    """A price series without gaps for every product, one value per calendar day with its moving average."""
+    facts = Tables(spark, tables_dir).price_facts.select(
+        "id", "source_id", "type_id", "location_id", "time_id", "buy_price", "sell_price", "recorded_at")
+    return prices.daily_series(clean_quotes(facts), window)

@@ -101,3 +101,37 @@ def test_a_series_is_stale_only_past_the_limit(spark):
     assert {r.type_id: r.days_old for r in prices.stale_series(df).collect()} == {3: 7, 4: 8}
     later = prices.stale_series(df, as_of=DAY0 + dt.timedelta(days=8))
     assert {r.type_id: r.days_old for r in later.collect()} == {1: 8, 2: 15, 3: 15, 4: 16}
+
+
+def test_daily_series_has_every_day(spark):
+    quotes = [r for r in _quotes(300, seed=5) if r[7].day % 3]  # leaves days without quotes
+    days = {}
+    for r in quotes:
+        days.setdefault(r[2], {}).setdefault(r[7].date(), []).append(r[5:7])
+    want = {}
+    for type_id, found in days.items():
+        day, sells = min(found), []
+        while day <= max(found):
+            here = found.get(day, [])
+            if here:
+                buy, sell = (statistics.fmean(x[i] for x in here) for i in (0, 1))
+            sells.append(sell)
+            want[type_id, day] = (len(here), buy, sell, statistics.fmean(sells[-4:]))
+            day += dt.timedelta(days=1)
+    got = {(r.type_id, r.day): tuple(r)[2:] for r in prices.daily_series(spark.createDataFrame(quotes, FACTS), 4).collect()}
+    assert set(got) == set(want) and any(v[0] == 0 for v in want.values())
+    for key in want:
+        assert got[key] == pytest.approx(want[key])
+    assert prices.daily_series(spark.createDataFrame([], FACTS)).count() == 0
+
+
+def test_prices_are_rescaled_to_their_day(spark):
+    at = DAY0
+    rows = [(1, 60e6, 61e6, at), (2, 61000.0, 62e6, at), (3, 6.2e9, None, at), (4, 0.0, -5.0, at), (5, math.nan, math.inf, at),
+            (6, 60e6, 60e6, at), (7, 61000.0, 61000.0, None), (8, 61000.0, 62000.0, at + dt.timedelta(days=1))]
+    facts = spark.createDataFrame(rows, "id long, buy_price double, sell_price double, recorded_at timestamp_ntz")
+    got = {r.id: r for r in prices.rescaled_prices(facts).collect()}
+    assert {i: (r.buy_shift, r.sell_shift) for i, r in got.items()} == {
+        1: (0, 0), 2: (3, 0), 3: (-2, 0), 4: (0, 0), 5: (0, 0), 6: (0, 0), 7: (0, 0), 8: (0, 0)}
+    assert got[2].buy_price == pytest.approx(61e6) and got[3].buy_price == pytest.approx(62e6) and got[3].sell_price is None
+    assert (got[4].buy_price, got[4].sell_price, got[5].sell_price) == (0.0, -5.0, math.inf) and math.isnan(got[5].buy_price)
