@@ -260,7 +260,7 @@ def daily_avg_price(spark: SparkSession, tables_dir: str) -> DataFrame:
                      F.avg("sell_price").alias("avg_sell")))
 
 
-CLEAN_QUOTES_SQL = f"""
+KEPT_QUOTES_SQL = f"""
 latest AS ({LATEST_ROWS_SQL}),
 complete AS (
   SELECT * FROM latest
@@ -277,7 +277,7 @@ kept AS (
 """
 
 DAILY_AVG_PRICE_SQL = f"""
-WITH {CLEAN_QUOTES_SQL}
+WITH {KEPT_QUOTES_SQL}
 SELECT type_id, CAST(recorded_at AS DATE) AS day, count(*) AS n_quotes,
        avg(buy_price) AS avg_buy, avg(sell_price) AS avg_sell
 FROM kept GROUP BY type_id, CAST(recorded_at AS DATE)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starwash.operators import facts as ops, prices
 from starwash.plans.common import Tables
-from starwash.plans.facts import CLEAN_QUOTES_SQL, LATEST_ROWS_SQL, clean_quotes
+from starwash.plans.facts import KEPT_QUOTES_SQL, LATEST_ROWS_SQL, clean_quotes
 
 
 def _current_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,7 +103,7 @@ def price_spread_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 PRICE_SPREAD_DAILY_SQL = f"""
-WITH {CLEAN_QUOTES_SQL}
+WITH {KEPT_QUOTES_SQL}
 SELECT type_id, location_id, CAST(recorded_at AS DATE) AS day, count(*) AS n_quotes,
        avg(sell_price - buy_price) AS avg_spread
 FROM kept GROUP BY type_id, location_id, CAST(recorded_at AS DATE)
