@@ -27,20 +27,15 @@ def char_ngram_tfidf(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cosine_pairs(spark: SparkSession, tables_dir: str, threshold: float = R.TYPE_COSINE) -> DataFrame:
     """Pairs of type ids whose name vectors reach the cosine threshold."""
     docs = _type_docs(spark, tables_dir)
-    vec = S.name_vectors(docs)
-    pairs = S.cosine_name_pairs(vec, threshold)
-    with_terms = docs.join(vec.select("name").distinct(), "name", "left_semi")
-    return S.expand_pairs(pairs, with_terms, "cosine", F.lit(1.0))
+    vectors = docs.join(S.packed_vectors(S.name_vectors(docs)), "name").withColumnRenamed("id", "key")
+    return S.cosine_matches(vectors, threshold).withColumnsRenamed({"key_a": "id_a", "key_b": "id_b"})
 
 
 def token_set_pairs(spark: SparkSession, tables_dir: str, threshold: int = R.TOKEN_SET_SCORE) -> DataFrame:
     """Pairs of type ids whose token-set score is at least the threshold."""
     types = Tables(spark, tables_dir).gold_types
-    keyed = types.select("id", F.array_join(token_set_tokens("type_name"), " ").alias("name"),
-                         token_set_tokens("type_name").alias("tokens")).where(F.size("tokens") > 0)
-    set_pairs = S.token_set_name_pairs(keyed.select("tokens").distinct(), threshold)
-    pairs = set_pairs.select(F.col("ka").alias("name_a"), F.col("kb").alias("name_b"), "score")
-    return S.expand_pairs(pairs, keyed.select("id", "name"), "score", F.lit(100))
+    sets = types.select(F.col("id").alias("key"), token_set_tokens("type_name").alias("tokens")).where(F.size("tokens") > 0)
+    return S.token_set_matches(sets, threshold).withColumnsRenamed({"key_a": "id_a", "key_b": "id_b"})
 
 
 def synonym_links(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,12 +1,15 @@
 """Similarity jobs checked against all-pairs brute force on the small and odd tables."""
 
 import os
+import random
 from collections import Counter, defaultdict
+from functools import partial
 
 import pandas as pd
 import pytest
 
 import brute
+from starwash.operators import name_blocks
 from starwash.plans import similarity as sim
 from starwash.sources.store import TableStore
 
@@ -119,3 +122,38 @@ def test_enrich_types(spark, tmp_path):
     assert Counter(map(tuple, sim.enrich_types(spark, tables, str(tmp_path)).collect())) == want
     report = TableStore(spark, str(tmp_path)).read("fill_report").collect()
     assert {r["column_name"]: r["n_filled"] for r in report} == {c: filled[c] for c in unknown}
+
+
+@pytest.fixture
+def made_up_types(spark, tmp_path):
+    """Made-up product names, some longer than 64 characters, some equal and one blank."""
+    pick = random.Random(7)
+    words = ["vàng", "nhẫn", "trơn", "kim", "an", "9999", "24k", "1", "chỉ", "lắc", "tay", "miếng", "minh", "bảo"]
+    types = {i: " ".join(pick.choices(words, k=pick.choice([3, 4, 5, 20]))) for i in range(1, 80)}
+    types |= {90: " ", 91: types[3], 92: types[3].upper(), 93: types[4] + " tay"}
+    rows = [(i, n, None, None, None) for i, n in types.items()]
+    kind = "id long, type_name string, purity string, category string, brand string"
+    spark.createDataFrame(rows, kind).write.parquet(str(tmp_path / "gold_types.parquet"))
+    return types, str(tmp_path)
+
+
+def test_names_in_several_blocks_keep_every_cosine_pair(spark, made_up_types, monkeypatch):
+    types, tables = made_up_types
+    monkeypatch.setattr(name_blocks, "TILE", 15)
+    found = sim.cosine_pairs(spark, tables).collect()
+    assert {(r.id_a, r.id_b): pytest.approx(r.cosine, abs=1e-6) for r in found} == _brute_cosine(types)
+    assert len(found) == len(_brute_cosine(types))
+
+
+def test_names_in_several_blocks_keep_every_token_set_pair(spark, made_up_types, monkeypatch):
+    types, tables = made_up_types
+    monkeypatch.setattr(name_blocks, "TILE", 15)
+    assert sorted(map(tuple, sim.token_set_pairs(spark, tables).collect())) == sorted((*k, v) for k, v in _brute_token_set(types).items())
+
+
+def test_leaders_are_the_same_in_small_batches(spark, made_up_types, monkeypatch):
+    types, tables = made_up_types
+    links = set(_brute_cosine(types)) | set(_brute_token_set(types))
+    monkeypatch.setattr(name_blocks, "leaders_in_order", partial(name_blocks.leaders_in_order, batch=6))
+    got = {r.id: r.leader_id for r in sim.leader_groups(spark, tables).collect()}
+    assert got == brute.greedy_groups(sorted(types), lambda a, b: (a, b) in links)
