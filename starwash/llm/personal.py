@@ -4,7 +4,8 @@ Strict patterns with checks (address parts, Luhn digits, digit counts) find e-ma
 IP addresses, card numbers and international phone numbers. Besides these, a loose pattern
 proposes every longer run of digits and separators, and within it every shorter span that is
 left when the run is cut at spaces and strict matches, as numbers may stand side by side.
-Gradient-boosted trees judge those by format and context; of spans that overlap the best stays. They are trained on a bounded sample of candidates. Those that
+Gradient-boosted trees judge those by format and context; of spans that overlap the best stays. They are trained on the candidates
+of all documents, counted by their features, so that the training rows stay few. Those that
 a strict match covers are positive, and so are its phone numbers without their country code. Numbers
 that may be national phone numbers have no known label and are left out; other numbers are negative,
 as are harmless ones made from the digits of positive ones. The threshold is the lowest that keeps
@@ -38,7 +39,6 @@ CUES = r"(?i)\b(?:tel|phone|call|fax|mobile|card|account|contact|ssn|visa)"
 COUNTRY_CODE = r"^[0-9]{1,3}[\x20.-]+(?=[(0-9])"
 DATE = r"^(?:[0-9]{4}([\x20.-])[0-9]{1,2}\1[0-9]{1,2}|[0-9]{1,2}([\x20.-])[0-9]{1,2}\2[0-9]{4})$"
 FEATURES = ("digits", "separators", "groups", "luhn", "brackets", "dots", "length", "cue")
-SAMPLE_DOCUMENTS = 20_000
 PRECISION = 0.98
 SHORTEST, LONGEST = 7, 40
 _CONTEXT = 24
@@ -187,7 +187,7 @@ def tree_expression(lines: list[str], features: Column) -> Column:
 
 
 class Judge:
-    """Boosted trees and a threshold; without both classes in the sample nothing is accepted."""
+    """Boosted trees and a threshold; without both classes in the documents nothing is accepted."""
 
     def __init__(self, trees: list[tuple[float, list[str]]], threshold: float):
         self.trees, self.threshold = trees, threshold
@@ -199,12 +199,9 @@ class Judge:
         return 1 / (1 + F.exp(-2 * margin))
 
 
-def train_judge(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS, precision: float = PRECISION) -> Judge:
-    """Fit the trees on the candidates of about ``sample_documents`` rows, chosen by a hash."""
-    share = min(1.0, sample_documents / max(1, docs.count()))
-    part = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
-    some = docs.where(part < int(share * 1_000_000) + (share == 1.0)).select("doc_id", "text")
-    found = (some.select("doc_id", strict_spans(F.col("text")).alias("strict"), candidates(F.col("text")).alias("all"))
+def train_judge(docs: DataFrame, precision: float = PRECISION) -> Judge:
+    """Fit the trees on the candidates of all ``docs``. Examples with equal features are one row that weighs their number."""
+    found = (docs.select("doc_id", strict_spans(F.col("text")).alias("strict"), candidates(F.col("text")).alias("all"))
                  .select("doc_id", "strict", F.explode("all").alias("c"))
                  .select("doc_id", "c", _inside(F.col("c"), F.col("strict")).cast("double").alias("label"),
                          _inside(F.col("c"), F.filter("strict", lambda s: s["kind"] == "phone")).alias("phone"))
@@ -222,17 +219,19 @@ def train_judge(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS, preci
     rows = (found.select("doc_id", "c.before", F.explode(examples).alias("e"))
                  .select("e.label", features(F.col("e.found"), F.col("before")).alias("f"),
                          (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(3)) == 0).alias("held_out"))
-                 .select("label", "held_out", "f.*"))
-    rows = stored(rows, "personal").coalesce(4)
-    counts = {(r["held_out"], r["label"]): r["count"] for r in rows.groupBy("held_out", "label").count().collect()}
+                 .select("label", "held_out", "f.*")
+                 .groupBy("label", "held_out", *FEATURES).agg(F.count(F.lit(1)).cast("double").alias("copies")))
+    # in a fixed order, so that the trees do not depend on how the rows were dealt
+    rows = stored(rows, "personal").coalesce(1).sortWithinPartitions("label", "held_out", *FEATURES)
+    counts = {(r["held_out"], r["label"]): r["n"] for r in rows.groupBy("held_out", "label").agg(F.sum("copies").alias("n")).collect()}
     if min(counts.get((h, y), 0) for h in (False, True) for y in (0.0, 1.0)) == 0:
         return Judge([], 1.0)
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows.where(~F.col("held_out")))
-    model = GBTClassifier(maxIter=8, maxDepth=3, seed=1).fit(vectors)
+    model = GBTClassifier(maxIter=8, maxDepth=3, seed=1, weightCol="copies").fit(vectors)
     trees = [(w, [x for x in t.toDebugString.split("\n")[1:] if x.strip()]) for w, t in zip(model.treeWeights, model.trees)]
     judge = Judge(trees, 1.0)
     score = F.floor(judge.probability(F.struct(*FEATURES)) * 100)
-    bins = (rows.where("held_out").groupBy(score.alias("bin")).agg(F.sum("label").alias("right"), F.count(F.lit(1)).alias("all"))
+    bins = (rows.where("held_out").groupBy(score.alias("bin")).agg(F.sum(F.col("label") * F.col("copies")).alias("right"), F.sum("copies").alias("all"))
                 .orderBy(F.desc("bin")).collect())
     right = every = 0
     judge.threshold = 1.01
@@ -248,7 +247,7 @@ def find_personal_data(docs: DataFrame, judge: Judge | None = None, into: str =
 
     Strict kinds come first, then numbers that only the trees accepted (kind ``number``);
     those never overlap a strict span. NULL and empty texts have none; every row and all
-    other columns stay. Without ``judge`` one is trained on a sample of ``docs``.
+    other columns stay. Without ``judge`` one is trained on ``docs``.
     """
     judge = judge or train_judge(docs)
     text = F.coalesce(F.col("text"), F.lit(""))
