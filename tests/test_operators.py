@@ -11,6 +11,7 @@ import brute
 from starwash.operators import quantiles as Q
 from starwash.operators import similarity as S
 from starwash.operators.keys import compact_mapping
+from starwash.operators.running import neighbours
 from starwash.plans.state import guarded_replace
 from starwash.sources import cursors as C
 from starwash.sources.store import TableStore
@@ -165,3 +166,15 @@ def test_compacted_mappings_equal_walked_paths(spark, seed):
     got = compact_mapping(table)
     assert {r["old_id"]: (r["final_id"], r["in_cycle"]) for r in got.collect()} == _followed(pairs) and got.count() == len(_followed(pairs))
     assert compact_mapping(table.limit(0)).count() == 0
+
+
+def test_each_range_of_an_ordered_table_has_its_own_task(spark):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        placed = neighbours(spark.range(4000), ["id"], ["id"]).groupBy(F.spark_partition_id()).agg(
+            F.min("position").alias("low"), F.max("position").alias("high"), F.count("*").alias("n")).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert sum(r.n for r in placed) == 4000
+    assert len(placed) == 8 and all(r.high - r.low + 1 == r.n for r in placed)
