@@ -226,18 +226,73 @@ def join_sets(codes: DataFrame, sets: DataFrame) -> DataFrame:
         else:
             tile = here.groupBy("code", "band").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count(F.lit(1)).alias("n"))
             here = stored(here.join(tile.where("low <> high").select("code", "band", "n"), ["code", "band"]), "open-tiles")
-            found = stored(verified(pairs_in_small_tiles(here.where(F.col("n") <= SMALL)), sets).unionByName(
+            found = stored(verified(pairs_in_small_tiles(here.where(F.col("n") <= SMALL), sets), sets).unionByName(
                 close_tiles(here.where(F.col("n") > SMALL), sets)), "links")
         links = found if links is None else links.unionByName(found)
         groups = stored(connected_components(links), "groups")
     return groups
 
 
-def pairs_in_small_tiles(here: DataFrame) -> DataFrame:
-    """Every pair of linkable size from different groups; at most ``SMALL`` sets share a tile."""
-    other = here.select("code", "band", F.col("set_id").alias("b"), F.col("group").alias("group_b"), F.col("size").alias("size_b"))
-    fits = (F.col("set_id") < F.col("b")) & (F.col("group") != F.col("group_b")) & _sizes_fit("size", "size_b")
-    return here.join(other, ["code", "band"]).where(fits).select(F.col("set_id").alias("a"), "b").distinct()
+def pairs_in_small_tiles(here: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (``a``, ``b``) of sets from different groups that may link by size and signature.
+
+    At most ``SMALL`` sets share a tile. They are compared inside tasks, so that sets which only
+    share a common passage cost no rows.
+    """
+    keys = ["band", "code"]
+    signed = here.select(*keys, "set_id", "group", "size").join(sets.select("set_id", "bits"), "set_id").select(
+        *keys, "set_id", "group", "size", "bits")
+
+    def run(batches):
+        rest = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            rows = rows if rest is None else pa.concat_tables([rest, rows])
+            band, code = (rows.column(k).to_numpy() for k in keys)
+            # the last tile may go on in the next batch
+            cut = int(np.argmax((band == band[-1]) & (code == code[-1])))
+            rest = rows.slice(cut)
+            yield from _likely_pairs(rows.slice(0, cut))
+        if rest is not None:
+            yield from _likely_pairs(rest)
+
+    return signed.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, "a long, b long").distinct()
+
+
+def _likely_pairs(rows: pa.Table):
+    """Pairs within the tiles of ``rows``, which are sorted by band and code."""
+    bands = rows.column("band").to_numpy()
+    for band in np.unique(bands):
+        low, high = np.searchsorted(bands, [band, band + 1])
+        here = rows.slice(low, high - low)
+        code, ids, group, size = (here.column(c).to_numpy() for c in ("code", "set_id", "group", "size"))
+        bits = folded(here.column("bits").to_pylist())
+        for step in range(1, min(SMALL, len(code))):
+            i = np.flatnonzero(code[step:] == code[:-step])
+            if not len(i):
+                break
+            j = i + step
+            fits = (group[i] != group[j]) & (100 * np.minimum(size[i], size[j]) >= PERCENT * np.maximum(size[i], size[j]))
+            i, j = i[fits], j[fits]
+            total = size[i] + size[j]
+            both = (total - np.bitwise_count(bits[i] ^ bits[j]).sum(axis=1, dtype=np.int64)) // 2
+            likely = 100 * both >= PERCENT * (total - both)
+            if not likely.any():
+                continue
+            a, b = ids[i[likely]], ids[j[likely]]
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
+
+
+def folded(signatures: list[bytes]) -> np.ndarray:
+    """Signatures as rows of 64-bit words, all folded to the width of the shortest."""
+    width = min(map(len, signatures)) // 8
+    out = np.empty((len(signatures), width), np.uint64)
+    lengths = np.array([len(s) for s in signatures])
+    for length in np.unique(lengths):
+        at = np.flatnonzero(lengths == length)
+        words = np.frombuffer(b"".join(signatures[i] for i in at), np.uint64).reshape(len(at), -1, width)
+        out[at] = np.bitwise_or.reduce(words, axis=1)
+    return out
 
 
 def close_tiles(here: DataFrame, sets: DataFrame) -> DataFrame:
