@@ -116,6 +116,17 @@ def test_tfidf_vectors_are_unit_length(spark):
         assert v == pytest.approx(1.0)
 
 
+def test_terms_of_names_are_not_shuffled(spark):
+    docs = spark.range(9).select(F.concat(F.lit("name "), "id").alias("name"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = S.packed_vectors(S.name_vectors(docs))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" not in plan
+
+
 @pytest.mark.parametrize("seed", [4, 5, 6])
 def test_leader_groups_with_cliques_match_greedy(spark, seed):
     rng = random.Random(seed)
