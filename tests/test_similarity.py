@@ -10,6 +10,7 @@ import pytest
 
 import brute
 from starwash.operators import name_blocks
+from starwash.operators.similarity import token_set_matches
 from starwash.plans import similarity as sim
 from starwash.sources.store import TableStore
 
@@ -157,3 +158,10 @@ def test_leaders_are_the_same_in_small_batches(spark, made_up_types, monkeypatch
     monkeypatch.setattr(name_blocks, "leaders_in_order", partial(name_blocks.leaders_in_order, batch=6))
     got = {r.id: r.leader_id for r in sim.leader_groups(spark, tables).collect()}
     assert got == brute.greedy_groups(sorted(types), lambda a, b: (a, b) in links)
+
+
+def test_token_sets_are_sent_to_their_blocks_as_texts(spark):
+    sets = spark.createDataFrame([(1, ["bar", "kim"]), (2, ["bar", "kim", "sjc"]), (3, []), (4, None)], "key long, tokens array<string>")
+    found = token_set_matches(sets)
+    assert [tuple(r) for r in found.collect()] == [(1, 2, 100)]
+    assert "array_join(tokens" in found._jdf.queryExecution().optimizedPlan().toString()
