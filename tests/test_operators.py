@@ -79,6 +79,25 @@ def test_leader_groups_without_edges(spark):
     assert got == {x: x for x in range(5)}
 
 
+def test_a_long_chain_of_few_nodes_settles_in_one_round(spark):
+    nodes = spark.createDataFrame([(x, x) for x in range(30)], "node int, ord int")
+    e = spark.createDataFrame([(x, x + 1) for x in range(29)], "u int, v int")
+    got = {r.node: r.leader for r in S.leader_groups(nodes, e, max_rounds=1).collect()}
+    assert got == {x: x - x % 2 for x in range(30)}
+
+
+@pytest.mark.parametrize("few", [0, 12])
+def test_leader_groups_settle_the_same_in_rounds(spark, few):
+    rng = random.Random(few)
+    edges = {(a, b) for a in range(40) for b in range(a + 1, 40) if rng.random() < 0.05} | {(i, i + 1) for i in range(8)}
+    nodes = spark.createDataFrame([(x, x) for x in range(40)], "node int, ord int")
+    e = spark.createDataFrame(sorted(edges), "u int, v int")
+    cq = spark.createDataFrame([(x, x % 3) for x in range(20, 32)], "node int, clique int")
+    got = {r.node: r.leader for r in S.leader_groups(nodes, e, cliques=cq, few=few).collect()}
+    assert got == brute.greedy_groups(list(range(40)), lambda x, y: (min(x, y), max(x, y)) in edges or (
+        x % 3 == y % 3 and 20 <= min(x, y) and max(x, y) < 32))
+
+
 def test_cursor_upsert_round_trip(spark):
     import datetime as dt
     cur = spark.createDataFrame(
