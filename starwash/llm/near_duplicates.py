@@ -70,7 +70,8 @@ def bucketed_codes(docs: DataFrame, bits: int) -> DataFrame:
     """The shingle codes of all texts, packed by hash bucket.
 
     A code is the first ``32 + bits`` bits of a shingle hash; the first ``bits`` are the bucket.
-    ``lost`` counts the shingles of a set that share a code with another one of it.
+    ``lost`` counts the shingles of a set that share a code with another one of it. A set is in
+    many buckets, so only its first one tells its ``size`` and ``lost``; sets that do come first.
     """
     fields = ["set_id", "size", "lost", "count", "code"]
 
@@ -87,14 +88,18 @@ def bucketed_codes(docs: DataFrame, bits: int) -> DataFrame:
                 lost = sizes - np.bincount(owner[new], minlength=len(sets))
                 owner, codes = owner[new], codes[new]
                 bucket = (codes >> np.uint64(32)).astype(np.int32)
+                home = bucket[np.searchsorted(owner, np.arange(len(sets)))]
                 order = np.argsort(bucket, kind="stable")
                 cut = np.searchsorted(bucket[order], np.arange((1 << bits) + 1))
                 rows = []
                 for b in np.flatnonzero(np.diff(cut)):
                     at = order[cut[b]:cut[b + 1]]
-                    which, count = np.unique(owner[at], return_counts=True)
-                    rows.append((int(b), *(x.tobytes() for x in (ids[which], sizes[which].astype(np.int32), lost[which].astype(np.int32),
-                                                                 count.astype(np.int32), codes[at].astype(np.uint32)))))
+                    at = at[np.argsort(home[owner[at]] != b, kind="stable")]
+                    start = np.flatnonzero(np.diff(owner[at], prepend=-1))
+                    which, count = owner[at[start]], np.diff(start, append=len(at))
+                    first = which[home[which] == b]
+                    rows.append((int(b), *(x.tobytes() for x in (ids[which], sizes[first].astype(np.int32), lost[first].astype(np.int32),
+                                                                 count.astype(np.min_scalar_type(count.max())), codes[at].astype(np.uint32)))))
                 yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), [pa.int32()] + [pa.binary()] * 5)],
                                                  names=["bucket", *fields])
 
@@ -102,39 +107,50 @@ def bucketed_codes(docs: DataFrame, bits: int) -> DataFrame:
 
 
 def shared_codes(packed: DataFrame) -> DataFrame:
-    """For each set and bucket, the codes that other sets have too, and in how many sets they are."""
+    """For each set and bucket, the codes that other sets have too, and in how many sets they are.
+
+    Both are one number: the sets in its upper half, the code within the bucket in the lower.
+    ``size`` and ``lost`` are 0 except in the first bucket of a set.
+    """
     def run(table: pa.Table) -> pa.Table:
+        rows = {name: table.column(name).to_pylist() for name in table.column_names}
+
         def joined(name, kind):
-            return np.concatenate([np.frombuffer(x, kind) for x in table.column(name).to_pylist()])
+            return np.concatenate([np.frombuffer(x, kind) for x in rows[name]])
 
-        bucket = np.int64(table.column("bucket")[0].as_py())
-        ids, first, which = np.unique(joined("set_id", np.int64), return_index=True, return_inverse=True)
-        owner = np.repeat(which, joined("count", np.int32)).astype(np.uint64)
+        ids, which = np.unique(joined("set_id", np.int64), return_inverse=True)
+        count = np.concatenate([np.frombuffer(n, f"u{8 * len(n) // len(i)}") for n, i in zip(rows["count"], rows["set_id"])])
+        owner = np.repeat(which, count).astype(np.uint64)
         held = np.unique(joined("code", np.uint32).astype(np.uint64) << np.uint64(32) | owner)
         code, owner = (held >> np.uint64(32)).astype(np.int64), (held & np.uint64(0xFFFFFFFF)).astype(np.int64)
         start = np.flatnonzero(np.concatenate(([True], code[1:] != code[:-1])))
         sets = np.repeat(np.diff(np.append(start, len(code))), np.diff(np.append(start, len(code))))
         shared = np.flatnonzero(sets > 1)
         shared = shared[np.argsort(owner[shared], kind="stable")]
-        present, cut = np.unique(owner[shared], return_index=True)
-        cut = pa.array(np.append(cut, len(shared)).astype(np.int32))
-        size, lost = joined("size", np.int32)[first], joined("lost", np.int32)[first]
+        told = which[np.concatenate([np.arange(len(i) // 8) < len(s) // 4 for i, s in zip(rows["set_id"], rows["size"])])]
+        size, lost = np.zeros((2, len(ids)), np.int32)
+        size[told], lost[told] = joined("size", np.int32), joined("lost", np.int32)
+        present = np.union1d(owner[shared], told)
+        cut = pa.array(np.append(np.searchsorted(owner[shared], present), len(shared)).astype(np.int32))
         return pa.table({
-            "set_id": ids[present], "size": size[present].astype(np.int64), "lost": lost[present].astype(np.int64),
-            "codes": pa.ListArray.from_arrays(cut, pa.array(code[shared] | bucket << 32)),
-            "sets": pa.ListArray.from_arrays(cut, pa.array(sets[shared].astype(np.int64)))})
+            "set_id": ids[present], "size": size[present], "lost": lost[present],
+            "bucket": np.full(len(present), rows["bucket"][0], np.int32),
+            "codes": pa.ListArray.from_arrays(cut, pa.array(sets[shared].astype(np.int64) << 32 | code[shared]))})
 
-    return packed.groupBy("bucket").applyInArrow(run, "set_id long, size long, lost long, codes array<long>, sets array<long>")
+    return packed.groupBy("bucket").applyInArrow(run, "set_id long, size int, lost int, bucket int, codes array<long>")
 
 
 def rare_codes(shared: DataFrame) -> DataFrame:
     """``set_id``, ``size`` and ``code``: the codes by which a set must meet every set it links to."""
-    together = (shared.groupBy("set_id").agg(F.first("size").alias("size"), F.first("lost").alias("lost"),
-                                             F.sum(F.size("codes")).alias("n"), F.collect_list(F.arrays_zip("sets", "codes")).alias("all")))
+    together = shared.groupBy("set_id").agg(F.max("size").cast("long").alias("size"), F.max("lost").alias("lost"),
+                                            F.sum(F.size("codes")).alias("n"), F.collect_list(F.struct("bucket", "codes")).alias("all"))
+    codes = F.flatten(F.transform("all", lambda b: F.transform(b["codes"], lambda c: F.struct(
+        F.shiftright(c, 32).alias("sets"),
+        F.shiftleft(b["bucket"].cast("long"), 32).bitwiseOR(c.bitwiseAND(F.lit(0xFFFFFFFF))).alias("code")))))
     spare = F.col("n") - need(F.col("size")) + F.col("lost") + 1
-    return (together.where(spare > 0)
-                    .select("set_id", "size", F.explode(F.slice(F.array_sort(F.flatten("all")), F.lit(1), spare.cast("int"))).alias("c"))
-                    .select("set_id", "size", F.col("c.codes").alias("code")))
+    return (together.where((F.col("n") > 0) & (spare > 0))
+                    .select("set_id", "size", F.explode(F.slice(F.array_sort(codes), F.lit(1), spare.cast("int"))).alias("c"))
+                    .select("set_id", "size", F.col("c.code").alias("code")))
 
 
 def signature(hashes: np.ndarray, width: int = 0) -> bytes:
