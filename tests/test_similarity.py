@@ -160,6 +160,14 @@ def test_leaders_are_the_same_in_small_batches(spark, made_up_types, monkeypatch
     assert got == brute.greedy_groups(sorted(types), lambda a, b: (a, b) in links)
 
 
+def test_grouping_writes_names_but_not_what_they_are_compared_by(spark, made_up_types, monkeypatch):
+    frame, written = type(spark.range(1)), []
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda df, *args: written.append(set(df.columns)) or checkpoint(df, *args))
+    assert sim.leader_groups(spark, made_up_types[1]).count() == len(made_up_types[0])
+    assert written and set.union(*written) == {"key", "ord", "leader"}
+
+
 def test_token_sets_are_sent_to_their_blocks_as_texts(spark):
     sets = spark.createDataFrame([(1, ["bar", "kim"]), (2, ["bar", "kim", "sjc"]), (3, []), (4, None)], "key long, tokens array<string>")
     found = token_set_matches(sets)
