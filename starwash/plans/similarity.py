@@ -9,7 +9,7 @@ from starwash.functions.text import token_set_tokens
 from starwash.operators import resolution as R
 from starwash.operators import similarity as S
 from starwash.operators.dimensions import is_missing, type_fill_rules
-from starwash.operators.keys import remap_column
+from starwash.operators.keys import beside_facts, remap_column
 from starwash.plans.common import Tables
 from starwash.session import new_run_dir
 from starwash.sources.store import TableStore
@@ -70,7 +70,7 @@ def canonicalize_locations(spark: SparkSession, tables_dir: str, work_dir: str |
     mapping = R.changed_mapping(groups)
     store.publish("location_map", mapping, allow_empty=True)
     store.publish("price_facts_remapped",
-                  remap_column(t.price_facts, "location_id", mapping, resolved=True))
+                  remap_column(t.price_facts, "location_id", beside_facts(mapping), resolved=True))
     return groups
 
 
@@ -100,5 +100,5 @@ def merge_types_fuzzy(spark: SparkSession, tables_dir: str, work_dir: str | None
         F.col("id").alias("old_id"), F.col("leader_id").alias("new_id"))
     store = TableStore(spark, work_dir or new_run_dir(spark, "merge_types_fuzzy"))
     store.publish("type_map", mapping, allow_empty=True)
-    store.publish("price_facts_remapped", remap_column(t.price_facts, "type_id", mapping, resolved=True))
+    store.publish("price_facts_remapped", remap_column(t.price_facts, "type_id", beside_facts(mapping), resolved=True))
     return mapping

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 import brute
 from starwash.operators import quantiles as Q
+from starwash.operators import keys
 from starwash.operators import similarity as S
 from starwash.operators.keys import compact_mapping
 from starwash.operators.running import neighbours
@@ -208,3 +209,13 @@ def test_each_range_of_an_ordered_table_has_its_own_task(spark):
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     assert sum(r.n for r in placed) == 4000
     assert len(placed) == 8 and all(r.high - r.low + 1 == r.n for r in placed)
+
+
+def test_facts_are_not_shuffled_for_a_small_mapping(spark, monkeypatch):
+    facts = spark.range(100).select("id", (F.col("id") % 10).alias("type_id"))
+    mapping = spark.createDataFrame([(3, 1), (4, 2)], "old_id long, new_id long").checkpoint()
+    for most, join in ((2, "BroadcastHashJoin"), (1, "SortMergeJoin")):
+        monkeypatch.setattr(keys, "SMALL_MAPPING", most)
+        moved = keys.remap_column(facts, "type_id", keys.beside_facts(mapping), resolved=True)
+        assert join in moved._jdf.queryExecution().executedPlan().toString()
+        assert {r.id: r.type_id for r in moved.collect()} == {i: {3: 1, 4: 2}.get(i % 10, i % 10) for i in range(100)}
