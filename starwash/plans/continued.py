@@ -79,14 +79,14 @@ def clean_on(spark: SparkSession, work_dir: str, facts: DataFrame, times: DataFr
         wanted = wanted.alias("f").join(touched.alias("t"), _same_quote("f", "t"), "left_semi")
     found = with_day(ops.drop_incomplete(ops.dedup_latest(wanted), ("buy_price", "sell_price")), days).checkpoint()
     if first:
-        changed = [r["day"] for r in found.select("day").distinct().collect()]
-        rows = found
+        changed, rows = [], found
     else:
         changed = [r["day"] for r in with_day(touched, days).select("day").distinct().collect()]
         kept = clean.rows.read(changed).alias("f").join(touched.alias("t"), _same_quote("f", "t"), "left_anti")
         rows = with_day(kept, days).unionByName(found)
-    if changed:
-        clean.replace(rows, changed, note=f"{job} {run_start}")
+    sizes = dict.fromkeys(changed, 0) | {r["day"]: r["count"] for r in rows.groupBy("day").count().collect()}
+    if sizes:
+        clean.replace(rows, sizes, note=f"{job} {run_start}")
     clean.refresh_fences()
     for column, name in MAPPED.items():
         store.publish(name, new[column], allow_empty=True)
